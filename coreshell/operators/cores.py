@@ -67,12 +67,14 @@ def prepare_graph(
     keys: Sequence[str] = (),
     hub_threshold: int = DEFAULT_HUB_THRESHOLD,
     partitions: int | None = None,
+    persist: bool = True,
 ) -> PreparedGraph:
     """Build the simple undirected graph of ``edges`` and lay its arcs out for rounds.
 
     ``edges`` holds ``(*keys, src, dst)``; null endpoints raise.  Every
     endpoint becomes a vertex, including ids seen only on self-loops, which get
-    degree 0.
+    degree 0.  ``persist=False`` keeps everything lazy, for plans that use the
+    arcs once; it runs no job and assumes hubs may be present.
     """
     if hub_threshold < 1:
         raise ValueError("hub_threshold must be at least 1")
@@ -119,8 +121,10 @@ def prepare_graph(
             (F.col("dst_degree") > F.lit(hub_threshold)).alias("heavy"),
         )
         .repartition(parts, *keys, "src", "salt")
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if not persist:
+        return PreparedGraph(laid_out, seed, keys, hub_threshold, arcs, True)
+    laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
     top = laid_out.agg(F.max(F.col("heavy").cast("int"))).collect()[0][0]
     return PreparedGraph(laid_out, seed, keys, hub_threshold, arcs, bool(top))
 
