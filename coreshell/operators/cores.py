@@ -31,6 +31,7 @@ instead of doubling.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -292,8 +293,10 @@ def _round_stats(state: DataFrame, round_no: int, messages: int) -> RoundStats:
     return RoundStats(round_no, int(row["c"]), messages, int(row["b"]), int(row["d"]))
 
 
-def _round_dir(state_dir: str, round_no: int) -> str:
-    return f"{state_dir.rstrip('/')}/round={round_no:06d}"
+def _new_round_dir(state_dir: str, round_no: int) -> str:
+    # A fresh name per attempt: a folder half-written by a stopped run is left
+    # alone, and readers only take folders whose write committed.
+    return f"{state_dir.rstrip('/')}/round={round_no:06d}-{uuid.uuid4().hex[:8]}"
 
 
 def _write_round(state: DataFrame, path: str) -> DataFrame:
@@ -301,13 +304,16 @@ def _write_round(state: DataFrame, path: str) -> DataFrame:
     return state.sparkSession.read.schema(state.schema).parquet(path)
 
 
-def _last_committed_round(spark: SparkSession, state_dir: str) -> int | None:
-    done = [
-        int(name.split("=", 1)[1])
-        for name in storage.list_dirs(spark, state_dir)
-        if name.startswith("round=") and storage.is_committed(spark, f"{state_dir}/{name}")
-    ]
-    return max(done) if done else None
+def _committed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
+    done: dict[int, str] = {}
+    for name in storage.list_dirs(spark, state_dir):
+        if not name.startswith("round="):
+            continue
+        path = f"{state_dir.rstrip('/')}/{name}"
+        number = int(name.split("=", 1)[1].split("-", 1)[0])
+        if number not in done and storage.is_committed(spark, path):
+            done[number] = path
+    return done
 
 
 def core_numbers(
@@ -342,16 +348,17 @@ def core_numbers(
     def materialize(frame: DataFrame, round_no: int) -> DataFrame:
         if state_dir is None:
             return frame.checkpoint(eager=True)
-        return _write_round(frame, _round_dir(state_dir, round_no))
+        return _write_round(frame, _new_round_dir(state_dir, round_no))
 
     try:
-        start = _last_committed_round(spark, state_dir) if state_dir else None
+        done = _committed_rounds(spark, state_dir) if state_dir else {}
         trace: list[RoundStats] = []
-        if start is None:
+        if not done:
             state = materialize(initial_bounds(graph), 0)
             start = 0
         else:
-            state = spark.read.parquet(_round_dir(state_dir, start))
+            start = max(done)
+            state = spark.read.parquet(done[start])
         prev = _round_stats(state, start, 0)
         round_no = start
         converged = start > 0 and prev.changed_vertices == 0
