@@ -344,6 +344,12 @@ def core_numbers(
     keys = tuple(keys)
     storage.checkpoint_root(spark)
     graph = prepare_graph(edges, keys, hub_threshold)
+    # The rounds' exchanges are laid out here (salted arcs, a fixed partition
+    # count, explicit join strategies), so adaptive re-planning has nothing to
+    # improve and costs a planning pass per stage of every round.  It is paused
+    # for the rounds and restored afterwards.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
 
     def materialize(frame: DataFrame, round_no: int) -> DataFrame:
         if state_dir is None:
@@ -371,4 +377,5 @@ def core_numbers(
             converged = stats.changed_vertices == 0
         return CoreRun(state, round_no, converged, keys, trace, state_dir or "")
     finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         graph.release()
