@@ -47,6 +47,7 @@ DECOMPOSITIONS = [
     (q.top_coreness_follows, q.TOP_CORENESS_FOLLOWS_SQL),
     (q.k_core_edges_follows, q.K_CORE_EDGES_FOLLOWS_SQL),
     (cq.core_numbers_all_graphs, cq.CORE_NUMBERS_ALL_GRAPHS_SQL),
+    (cq.core_numbers_web_links, cq.CORE_NUMBERS_WEB_LINKS_SQL),
     (cq.graph_core_summary, cq.GRAPH_CORE_SUMMARY_SQL),
     (cq.yearly_degeneracy_follows, cq.YEARLY_DEGENERACY_FOLLOWS_SQL),
     (jobs.decompose_run_summary, jobs.DECOMPOSE_RUN_SUMMARY_SQL),
