@@ -40,12 +40,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coreshell import storage
+from coreshell.functions.columns import capped_h
 from coreshell.operators.graph import simple_arcs, vertices
 
 RESULT_COLUMNS = ["id", "coreness", "received_messages", "degree", "iterations_to_converge"]
 
 # Arcs per join group above which a vertex is treated as a hub.
 DEFAULT_HUB_THRESHOLD = 10_000
+# Largest number of arcs of last round's changed vertices for which the next
+# round is restricted to their neighbors; it bounds the broadcast id set.
+DEFAULT_TOUCHED_LIMIT = 2_000_000
 
 
 @dataclass
@@ -145,7 +149,9 @@ def initial_bounds(graph: PreparedGraph) -> DataFrame:
     )
 
 
-def refine_bounds(graph: PreparedGraph, state: DataFrame, round_no: int) -> DataFrame:
+def refine_bounds(
+    graph: PreparedGraph, state: DataFrame, round_no: int, only_touched: bool = False
+) -> DataFrame:
     """One round: every bound becomes ``min(bound, h-index of neighbors' bounds)``.
 
     ``received_messages`` grows by the number of neighbors that changed in the
@@ -155,6 +161,13 @@ def refine_bounds(graph: PreparedGraph, state: DataFrame, round_no: int) -> Data
     Each vertex's own state row travels in the same shuffle as the values it
     hears (sorted after them), so one window pass both ranks the values and
     carries the state: a round is three stages and one write.
+
+    A vertex none of whose neighbors changed in the previous round cannot
+    change: its neighbors' bounds are the ones its own bound already
+    reflects.  With ``only_touched`` the values are shuffled only to vertices
+    with a changed neighbor.  That set has at most as many rows as the
+    changed vertices have arcs, which the caller checks before asking for it,
+    so it is broadcast to filter the arcs before the large shuffle.
     """
     keys = graph.keys
     senders = state.where(F.col("degree") > 0).select(
@@ -169,6 +182,17 @@ def refine_bounds(graph: PreparedGraph, state: DataFrame, round_no: int) -> Data
     obs = graph.arcs.join(senders.hint("shuffle_hash"), [*keys, "src", "salt"]).select(
         *keys, F.col("dst").alias("id"), "value", "sender_changed", "heavy"
     )
+    if only_touched:
+        touched = (
+            graph.arcs.join(
+                senders.where(F.col("sender_changed")).select(*keys, "src", "salt")
+                .hint("shuffle_hash"),
+                [*keys, "src", "salt"],
+            )
+            .select(*keys, F.col("dst").alias("id"))
+            .distinct()
+        )
+        obs = obs.join(F.broadcast(touched), [*keys, "id"], "left_semi")
     empty = [F.lit(None).cast(t).alias(c) for c, t in _CARRIED]
     light = obs.where(~F.col("heavy")) if graph.has_hubs else obs
     parts = [
@@ -213,12 +237,14 @@ def refine_bounds(graph: PreparedGraph, state: DataFrame, round_no: int) -> Data
     ranked = rows.withColumn("at_least", F.sum("n").over(w))
     grouped = ranked.groupBy(*keys, "id").agg(
         # ``least`` skips nulls, so the state row (null value) must not take part.
-        F.max(F.when(F.col("value").isNotNull(), F.least(F.col("value"), F.col("at_least"))))
-        .alias("h"),
+        F.max(capped_h(F.col("value"), F.col("at_least"))).alias("h"),
         F.sum("heard").alias("heard"),
         *[F.max(c).alias(c) for c, _ in _CARRIED],
     )
-    new_bound = F.least(F.col("coreness"), F.coalesce(F.col("h"), F.lit(0)))
+    # A vertex that heard nothing keeps its bound (it is 0 when it has no neighbor).
+    new_bound = F.when(F.col("h").isNull(), F.col("coreness")).otherwise(
+        F.least(F.col("coreness"), F.col("h"))
+    )
     fell = new_bound < F.col("coreness")
     return grouped.select(
         *keys,
@@ -322,6 +348,7 @@ def core_numbers(
     keys: Sequence[str] = (),
     hub_threshold: int = DEFAULT_HUB_THRESHOLD,
     state_dir: str | None = None,
+    touched_limit: int = DEFAULT_TOUCHED_LIMIT,
 ) -> CoreRun:
     """Decompose the simple undirected graph of ``edges`` into cores.
 
@@ -337,6 +364,10 @@ def core_numbers(
     Parquet and kept, and a later call with the same input and folder
     continues from the last completed round; a call after completion writes
     nothing.
+
+    Once the vertices that changed in a round have at most ``touched_limit``
+    arcs in total, the next round sends values only to their neighbors (see
+    :func:`refine_bounds`); set it to 0 to always run full rounds.
     """
     if max_iterations is not None and max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
@@ -370,7 +401,8 @@ def core_numbers(
         converged = start > 0 and prev.changed_vertices == 0
         while not converged and (max_iterations is None or round_no < max_iterations):
             round_no += 1
-            state = materialize(refine_bounds(graph, state, round_no), round_no)
+            touched = round_no > 1 and prev.changed_degree <= touched_limit
+            state = materialize(refine_bounds(graph, state, round_no, touched), round_no)
             stats = _round_stats(state, round_no, prev.changed_degree)
             trace.append(stats)
             prev = stats

@@ -69,6 +69,11 @@ def raw_degrees(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def degrees(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The seed degree of the raw undirected graph: the same as :func:`raw_degrees`."""
+    return raw_degrees(edges, keys)
+
+
 def neighbor_counts(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Distinct other vertices joined to each vertex in either direction.
 

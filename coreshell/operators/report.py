@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Layout of one report line: id, coreness, received messages, degree and
-# iterations to converge, tab separated and labeled.
-REPORT_LINE = (
-    "(%d,\tCoreness:\t%d\tReceived messages:\t%d\tDegree:\t%d\tIterations to converge:\t%d)"
-)
-
-
-def report_line() -> Column:
-    """The report line of the current row, from the result columns."""
-    return F.format_string(
-        REPORT_LINE, "id", "coreness", "received_messages", "degree", "iterations_to_converge"
-    )
+from coreshell.functions.columns import REPORT_LINE, report_line
 
+__all__ = ["REPORT_LINE", "format_report", "report_line", "sort_by_coreness", "write_report"]
 
 def format_report(result: DataFrame, keep: tuple[str, ...] = ("id",)) -> DataFrame:
     """``(*keep, value)``: one labeled, tab-separated text line per vertex.

@@ -201,3 +201,17 @@ def test_innermost_core_and_its_edges(spark):
     lohi = sorted(map(tuple, shells.k_core_edges(result, graph.simple_arcs(edges)).collect()))
     assert lohi == [(1, 2), (1, 3), (1, 4), (2, 3), (2, 4), (3, 4)]
     assert result.where(F.col("coreness") > 3).count() == 0
+
+
+def test_touched_rounds_give_the_same_result(spark):
+    rng = random.Random(21)
+    chains = [(i, i + 1) for i in range(60)]
+    noise = [(rng.randrange(80), rng.randrange(80)) for _ in range(150)]
+    edges = spark.createDataFrame(chains + noise, "src long, dst long")
+    full = core_numbers(edges, touched_limit=0)
+    touched = core_numbers(edges, touched_limit=10**9)
+    assert sorted(map(tuple, full.result.collect())) == sorted(map(tuple, touched.result.collect()))
+    assert full.rounds == touched.rounds
+    assert [(t.changed_vertices, t.messages, t.bound_sum) for t in full.trace] == [
+        (t.changed_vertices, t.messages, t.bound_sum) for t in touched.trace
+    ]
