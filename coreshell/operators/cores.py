@@ -193,7 +193,10 @@ def refine_bounds(
             .distinct()
         )
         obs = obs.join(F.broadcast(touched), [*keys, "id"], "left_semi")
-    empty = [F.lit(None).cast(t).alias(c) for c, t in _CARRIED]
+    # The carried state travels as one struct, null on value rows, so value
+    # rows stay narrow in the large shuffle.
+    carried_type = "struct<" + ",".join(f"{c}:{t}" for c, t in _CARRIED) + ">"
+    empty = [F.lit(None).cast(carried_type).alias("carried")]
     light = obs.where(~F.col("heavy")) if graph.has_hubs else obs
     parts = [
         light.select(
@@ -223,7 +226,7 @@ def refine_bounds(
             F.lit(None).cast("bigint").alias("value"),
             F.lit(0).cast("bigint").alias("n"),
             F.lit(0).cast("bigint").alias("heard"),
-            *[F.col(c) for c, _ in _CARRIED],
+            F.struct(*[F.col(c) for c, _ in _CARRIED]).alias("carried"),
         )
     )
     rows = parts[0]
@@ -239,8 +242,8 @@ def refine_bounds(
         # ``least`` skips nulls, so the state row (null value) must not take part.
         F.max(capped_h(F.col("value"), F.col("at_least"))).alias("h"),
         F.sum("heard").alias("heard"),
-        *[F.max(c).alias(c) for c, _ in _CARRIED],
-    )
+        F.max("carried").alias("carried"),
+    ).select(*keys, "id", "h", "heard", "carried.*")
     # A vertex that heard nothing keeps its bound (it is 0 when it has no neighbor).
     new_bound = F.when(F.col("h").isNull(), F.col("coreness")).otherwise(
         F.least(F.col("coreness"), F.col("h"))
