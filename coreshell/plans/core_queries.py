@@ -26,7 +26,7 @@ from coreshell.plans.oracle import FOLLOWS_EDGES, FRIENDSHIPS_EDGES, coreness_sq
 
 log = logging.getLogger("coreshell")
 
-# The fixed round limit of the original job, kept as a setting for capped runs.
+# Round limit of the capped run: bounds after at most this many rounds.
 CAPPED_ROUNDS = 50
 
 
