@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coreshell import storage
-from coreshell.llm import exact_dedup, jaccard_join, mixing, packing, quality_rules
+from coreshell.llm import (
+    exact_dedup,
+    jaccard_join,
+    mixing,
+    packing,
+    quality_classifier,
+    quality_rules,
+    sharding,
+)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,3 +55,15 @@ def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return jaccard_join.near_duplicate_groups(_table(spark, data_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of at most 32 MiB of text that every document goes to."""
+    return sharding.assign_shards(_table(spark, data_dir, "documents"), 32 << 20)
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by its own evidence and its site's record."""
+    return quality_classifier.classify(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    )
