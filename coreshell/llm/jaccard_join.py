@@ -46,13 +46,17 @@ ORDERED_LAST = 200_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _scatter(x: np.ndarray) -> np.ndarray:
+def scatter(x: np.ndarray) -> np.ndarray:
+    """Spread 64-bit numbers evenly, each to one other."""
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
 
 
-def shingle_set(text: str | None) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the shingles of a whole text."""
+def shingle_sequence(text: str | None) -> np.ndarray:
+    """A 64-bit hash of the five words from each word on, in the order of a whole text.
+
+    Words are compared with A-Z in lower case.  Fewer than five words make one shingle.
+    """
     found = (text or "").encode().lower().split()  # bytes: ASCII letters and white space only
     if not found:
         return np.empty(0, np.uint64)
@@ -63,7 +67,12 @@ def shingle_set(text: str | None) -> np.ndarray:
     for k in range(1, WORDS):
         joined *= _MULTIPLIER
         joined += words[k : len(words) - WORDS + 1 + k]
-    return np.unique(_scatter(joined))
+    return scatter(joined)
+
+
+def shingle_set(text: str | None) -> np.ndarray:
+    """The distinct hashes of :func:`shingle_sequence`, sorted."""
+    return np.unique(shingle_sequence(text))
 
 
 def needed_overlap(n: int, m: int) -> int:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from coreshell import storage
 from coreshell.llm import (
     exact_dedup,
+    html_text,
     jaccard_join,
     mixing,
     packing,
+    passages,
     quality_classifier,
     quality_rules,
     sharding,
@@ -67,3 +69,13 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_classifier.classify(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     )
+
+
+def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_main_text(_table(spark, data_dir, "pages"))
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's passages of over 50 words that another document has as well."""
+    return passages.find_repeated_passages(_table(spark, data_dir, "documents"))
