@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -41,6 +41,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or conf
 
 
+def cut_lineage(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` to the checkpoint folder, having let go of earlier steps.
+
+    Spark deletes a finished step's shuffle files only after the driver has
+    collected the objects that own them, which can take half an hour; asking for
+    a collection here keeps a job of many steps at the disk use of its largest.
+    """
+    checkpoint_root(frame.sparkSession)
+    frame.sparkSession.sparkContext._jvm.System.gc()
+    return frame.checkpoint()
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A folder path, unused so far, for one run of one job."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
