@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coreshell.storage import cut_lineage
+
 
 def _to_lowest(links: DataFrame, toward_all: bool) -> DataFrame:
     """Relink neighbors of every node ``u`` to the lowest of them.
@@ -36,7 +38,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     links = links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("u"), F.least(a, b).alias("v")
-    ).distinct().checkpoint()
+    ).distinct().transform(cut_lineage)
     state = None
     while True:
         seen = links.agg(
@@ -45,6 +47,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not seen["n"] or seen == state:
             break
         state = seen
-        links = _to_lowest(_to_lowest(links, True), False).checkpoint()
+        links = _to_lowest(_to_lowest(links, True), False).transform(cut_lineage)
     members = links.select(F.col("u").alias("id"), F.col("v").alias("component"))
     return members.unionByName(members.select(F.col("component").alias("id"), "component").distinct())

@@ -88,7 +88,7 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     same text), ``kept`` and ``text_sha256``.  Rows that repeat a document in
     full are one document to this operator: each of them carries the same answer.
     """
-    digests = text_digests(docs).checkpoint()
+    digests = text_digests(docs).transform(storage.cut_lineage)
     index.add(digests)
     sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
     keepers = sizes.join(index.read().hint("merge"), "digest")

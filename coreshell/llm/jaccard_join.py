@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coreshell.llm.components import connected_components
+from coreshell.storage import cut_lineage
 
 WORDS = 5
 # A link needs 100 * intersection >= PERCENT * union.
@@ -204,7 +205,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     summaries = docs.mapInArrow(
         _summaries, f"doc_id {id_type}, n_shingles bigint, digest binary, "
         "frequent array<bigint>, counts array<bigint>"
-    ).checkpoint()
+    ).transform(cut_lineage)
     last = (
         summaries.where("frequent is not null").select(F.inline(F.arrays_zip("frequent", "counts")))
         .groupBy("frequent").agg(F.sum("counts").alias("n")).where(F.col("n") >= FREQUENT)
@@ -217,7 +218,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     lowest = sizes.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
     classes = sizes.join(lowest, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")
-    ).checkpoint()
+    ).transform(cut_lineage)
     class_of = classes.select("doc_id", "class_id", "n_shingles").distinct()
 
     in_list = Window.partitionBy("key", "proven")
@@ -230,7 +231,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .where(F.col("first_id") < F.col("last_id"))
         .join(class_of, "doc_id")
         .select("key", "proven", "first_id", "class_id", "n_shingles")
-        .checkpoint()
+        .transform(cut_lineage)
     )
     first_class = class_of.select(
         F.col("doc_id").alias("first_id"), F.col("class_id").alias("a"), F.col("n_shingles").alias("n")
@@ -242,12 +243,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .where((F.col("a") != F.col("b")) & _sizes_allow("n", "m"))
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.max("proven").alias("proven"))
-        .checkpoint()
+        .transform(cut_lineage)
     )
     # Texts of all documents that share a list with another, for both comparisons.
     texts = docs.join(
         lists.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"
-    ).dropDuplicates(["doc_id"]).checkpoint()
+    ).dropDuplicates(["doc_id"]).transform(cut_lineage)
 
     def verify(candidates: DataFrame) -> DataFrame:
         return (
@@ -259,8 +260,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     links = pairs.where("proven").select("a", "b").unionByName(
         verify(pairs.where("not proven").select("a", "b"))
-    ).checkpoint()
-    reached = connected_components(links).checkpoint()
+    ).transform(cut_lineage)
+    reached = connected_components(links).transform(cut_lineage)
 
     # What is left: members of one list in different components, not yet compared.
     placed = lists.where("not proven").select("key", "class_id", "n_shingles").distinct().join(
@@ -269,7 +270,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     by_key = Window.partitionBy("key")
     open_lists = placed.withColumn("low", F.min("component").over(by_key)).withColumn(
         "high", F.max("component").over(by_key)
-    ).where(F.col("low") < F.col("high")).drop("low", "high").checkpoint()
+    ).where(F.col("low") < F.col("high")).drop("low", "high").transform(cut_lineage)
     x, y = open_lists.alias("x"), open_lists.alias("y")
     apart = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class_id") < F.col("y.class_id"))
@@ -282,7 +283,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .select("a", "b")
         .join(pairs, ["a", "b"], "left_anti")
     )
-    more = verify(apart).checkpoint()
+    more = verify(apart).transform(cut_lineage)
     joined = connected_components(links.unionByName(more)) if more.take(1) else reached
     return classes.join(joined, F.col("class_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coreshell.llm.text import words
+from coreshell.storage import cut_lineage
 
 Pattern = tuple[str | None, ...]
 # The seeded order of 63 bits has 2**16 parts; one part of each supply is ordered row by row.
@@ -170,7 +171,7 @@ def select_documents(sized: DataFrame, amounts: dict[Pattern, int], seed: int =
     cut = last.join(within, "sources", "left").select(
         "sources", F.col("part").alias("last_part"), "through",
         (F.col("rest") - F.coalesce("reached", "before")).alias("gap"),
-    ).checkpoint()
+    ).transform(cut_lineage)
     taken = (F.col("part") < F.col("last_part")) | F.coalesce(
         F.col("rank") <= F.col("through"), F.lit(False)
     )
@@ -226,7 +227,7 @@ def mix_documents(
     per document the summed ``source_size`` and ``target`` of its sources.  A
     null source is a source of its own; a document without words is not used.
     """
-    sized = sized.withColumn("sources", F.array_sort(F.array_distinct("sources"))).checkpoint()
+    sized = sized.withColumn("sources", F.array_sort(F.array_distinct("sources"))).transform(cut_lineage)
     supplies = {
         tuple(r["sources"]): r["words"]
         for r in sized.groupBy("sources").agg(F.sum("size").alias("words")).collect()

@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coreshell.storage import cut_lineage
+
 MAX_TOKENS = 2048
 GROUP_PIECES = 4_000
 # The local search gives up when this many of the emptiest sequences resist in a row.
@@ -196,7 +198,7 @@ def pack_pieces(
     pieces: DataFrame, max_tokens: int = MAX_TOKENS, group_pieces: int = GROUP_PIECES
 ) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there; sequences have no gaps."""
-    pieces = pieces.checkpoint()
+    pieces = pieces.transform(cut_lineage)
     columns = pieces.columns
     row = F.monotonically_increasing_id()
     whole = pieces.where(F.col("length") == max_tokens).select(
@@ -231,7 +233,7 @@ def pack_pieces(
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in left.schema)
         placed = dealt.groupBy("packing_group").applyInArrow(
             place, f"{schema}, sequence_id bigint, offset bigint, emptiest boolean"
-        ).checkpoint()
+        ).transform(cut_lineage)
         if groups == 1:
             parts.append(placed.drop("emptiest"))
             break

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from coreshell.llm.jaccard_join import WORDS, scatter, shingle_sequence
+from coreshell.storage import cut_lineage
 
 MIN_WORDS = 51
 SPAN = MIN_WORDS - WORDS + 1  # a passage in shingles
@@ -177,16 +178,16 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
             F.bit_or(F.expr("shiftleft(1, k)")).alias("hashes"),
         )
         .where(F.bit_count("hashes") >= ENOUGH_HASHES)
-        .drop("hashes").checkpoint()
+        .drop("hashes").transform(cut_lineage)
     )
     members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint()
+    texts = docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).transform(cut_lineage)
     shared = (
         pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
         .join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
         .mapInArrow(_verified, f"a {id_type}, b {id_type}, a_start bigint, a_end bigint, "
                     "b_start bigint, b_end bigint")
-        .checkpoint()
+        .transform(cut_lineage)
     )
     spans = shared.select(
         F.col("a").alias("doc_id"), F.col("a_start").alias("start_word"), F.col("a_end").alias("end_word"),
