@@ -12,8 +12,9 @@ or a licence text that recurs everywhere does not bring its documents together.
 
 A list is not expanded into all its pairs.  Its members are first compared with
 its lowest id only; linked ones are one component, however many near copies a
-text has.  Only members that are still in different components are then compared
-with each other, which loses no link that could join two components.
+text has.  Only members that are still in different components, and that share
+as many lists as linked sets must, are then compared with each other, which loses
+no link that could join two components.
 """
 
 from __future__ import annotations
@@ -236,21 +237,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     first_class = class_of.select(
         F.col("doc_id").alias("first_id"), F.col("class_id").alias("a"), F.col("n_shingles").alias("n")
     )
+    # First only pairs that meet in so many lists that they are likely to link.
     pairs = (
-        lists.select("first_id", "class_id", "proven", "n_shingles").distinct()
+        lists.groupBy("first_id", "class_id", "proven", "n_shingles").agg(F.count(F.lit(1)).alias("shared"))
         .join(first_class, "first_id")
-        .select("a", F.col("class_id").alias("b"), "proven", "n", F.col("n_shingles").alias("m"))
+        .select("a", F.col("class_id").alias("b"), "proven", "n", F.col("n_shingles").alias("m"), "shared")
         .where((F.col("a") != F.col("b")) & _sizes_allow("n", "m"))
+        .where(F.col("proven") | (F.col("shared") >= _shared_in_lists("n", "m")))
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .agg(F.max("proven").alias("proven"))
         .transform(cut_lineage)
     )
-    # Texts of all documents that share a list with another, for both comparisons.
-    texts = docs.join(
-        lists.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi"
-    ).dropDuplicates(["doc_id"]).transform(cut_lineage)
 
     def verify(candidates: DataFrame) -> DataFrame:
+        members = candidates.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+        texts = docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        texts = texts.transform(cut_lineage)
         return (
             candidates.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
             .join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
@@ -282,9 +284,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         .where(F.col("shared") >= _shared_in_lists("n", "m"))
         .select("a", "b")
         .join(pairs, ["a", "b"], "left_anti")
+        .transform(cut_lineage)
     )
-    more = verify(apart).transform(cut_lineage)
-    joined = connected_components(links.unionByName(more)) if more.take(1) else reached
+    joined = reached
+    if apart.take(1):
+        joined = connected_components(links.unionByName(verify(apart)))
     return classes.join(joined, F.col("class_id") == F.col("id"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "class_id").alias("component_id")
     )
