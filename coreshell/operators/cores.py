@@ -36,7 +36,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coreshell import storage
@@ -47,9 +47,6 @@ RESULT_COLUMNS = ["id", "coreness", "received_messages", "degree", "iterations_t
 
 # Arcs per join group above which a vertex is treated as a hub.
 DEFAULT_HUB_THRESHOLD = 10_000
-# Largest number of arcs of last round's changed vertices for which the next
-# round is restricted to their neighbors; it bounds the broadcast id set.
-DEFAULT_TOUCHED_LIMIT = 2_000_000
 
 
 @dataclass
@@ -67,6 +64,10 @@ class PreparedGraph:
         self.arcs.unpersist()
 
 
+def _salts(hub_threshold: int) -> Column:
+    return F.greatest(F.lit(1), F.ceil(F.col("degree") / F.lit(hub_threshold))).cast("int")
+
+
 def prepare_graph(
     edges: DataFrame,
     keys: Sequence[str] = (),
@@ -105,10 +106,7 @@ def prepare_graph(
             "id",
             F.coalesce(F.col("degree"), F.lit(0)).cast("bigint").alias("degree"),
         )
-        .withColumn(
-            "salts",
-            F.greatest(F.lit(1), F.ceil(F.col("degree") / F.lit(hub_threshold))).cast("int"),
-        )
+        .withColumn("salts", _salts(hub_threshold))
     )
     src_side = seed.select(*keys, F.col("id").alias("src"), F.col("salts"))
     dst_side = seed.select(*keys, F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
@@ -126,6 +124,7 @@ def prepare_graph(
             (F.col("dst_degree") > F.lit(hub_threshold)).alias("heavy"),
         )
         .repartition(parts, *keys, "src", "salt")
+        .sortWithinPartitions(*keys, "src", "salt")
     )
     if not persist:
         return PreparedGraph(laid_out, seed, keys, hub_threshold, arcs, True)
@@ -164,10 +163,8 @@ def refine_bounds(
 
     A vertex none of whose neighbors changed in the previous round cannot
     change: its neighbors' bounds are the ones its own bound already
-    reflects.  With ``only_touched`` the values are shuffled only to vertices
-    with a changed neighbor.  That set has at most as many rows as the
-    changed vertices have arcs, which the caller checks before asking for it,
-    so it is broadcast to filter the arcs before the large shuffle.
+    reflects.  With ``only_touched``, which holds from the second round on,
+    values go only to vertices with a changed neighbor.
     """
     keys = graph.keys
     senders = state.where(F.col("degree") > 0).select(
@@ -177,22 +174,22 @@ def refine_bounds(
         F.col("changed").alias("sender_changed"),
         F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
     )
-    # The state grows with the graph, so it is never broadcast: a shuffled
-    # hash join leaves the persisted arcs where they are and sorts nothing.
-    obs = graph.arcs.join(senders.hint("shuffle_hash"), [*keys, "src", "salt"]).select(
+    # The persisted arcs are already dealt and sorted by the join's keys, so a
+    # merge join reads them in place and only the state is shuffled.
+    obs = graph.arcs.join(senders.hint("merge"), [*keys, "src", "salt"]).select(
         *keys, F.col("dst").alias("id"), "value", "sender_changed", "heavy"
     )
     if only_touched:
         touched = (
             graph.arcs.join(
                 senders.where(F.col("sender_changed")).select(*keys, "src", "salt")
-                .hint("shuffle_hash"),
+                .hint("merge"),
                 [*keys, "src", "salt"],
             )
             .select(*keys, F.col("dst").alias("id"))
             .distinct()
         )
-        obs = obs.join(F.broadcast(touched), [*keys, "id"], "left_semi")
+        obs = obs.join(touched, [*keys, "id"], "left_semi")
     # The carried state travels as one struct, null on value rows, so value
     # rows stay narrow in the large shuffle.
     carried_type = "struct<" + ",".join(f"{c}:{t}" for c, t in _CARRIED) + ">"
@@ -345,13 +342,40 @@ def _committed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
     return done
 
 
+def _check_same_graph(graph: PreparedGraph, state_dir: str, has_rounds: bool) -> None:
+    """Record which graph ``state_dir`` belongs to, or raise if it is another one."""
+    def digest(rows: DataFrame, columns: list[str]) -> str:
+        hashed = F.xxhash64(*columns).cast("decimal(38,0)")
+        row = rows.agg(F.count(F.lit(1)), F.coalesce(F.sum(hashed), F.lit(0))).collect()[0]
+        return f"{row[0]}:{row[1]}"
+
+    spark = graph.arcs.sparkSession
+    own = " ".join([
+        digest(graph.seed, [*graph.keys, "id", "degree"]),
+        digest(graph.arcs, [*graph.keys, "src", "dst"]),
+    ])
+    root = state_dir.rstrip("/")
+    known = [
+        f"{root}/{name}" for name in storage.list_dirs(spark, state_dir)
+        if name.startswith("graph-") and storage.is_committed(spark, f"{root}/{name}")
+    ]
+    if known:
+        if any(r["digest"] != own for r in spark.read.parquet(*known).collect()):
+            raise ValueError(f"{state_dir} holds the rounds of another graph")
+    elif has_rounds:
+        raise ValueError(f"{state_dir} does not say which graph its rounds belong to")
+    else:
+        spark.createDataFrame([(own,)], "digest string").write.parquet(
+            f"{root}/graph-{uuid.uuid4().hex[:8]}"
+        )
+
+
 def core_numbers(
     edges: DataFrame,
     max_iterations: int | None = None,
     keys: Sequence[str] = (),
     hub_threshold: int = DEFAULT_HUB_THRESHOLD,
     state_dir: str | None = None,
-    touched_limit: int = DEFAULT_TOUCHED_LIMIT,
 ) -> CoreRun:
     """Decompose the simple undirected graph of ``edges`` into cores.
 
@@ -367,10 +391,8 @@ def core_numbers(
     Parquet and kept, and a later call with the same input and folder
     continues from the last completed round; a call after completion writes
     nothing.
-
-    Once the vertices that changed in a round have at most ``touched_limit``
-    arcs in total, the next round sends values only to their neighbors (see
-    :func:`refine_bounds`); set it to 0 to always run full rounds.
+    The folder remembers its graph: another one raises, and so does a folder
+    that has rounds but no such record.
     """
     if max_iterations is not None and max_iterations < 1:
         raise ValueError("max_iterations must be at least 1")
@@ -378,12 +400,6 @@ def core_numbers(
     keys = tuple(keys)
     storage.checkpoint_root(spark)
     graph = prepare_graph(edges, keys, hub_threshold)
-    # The rounds' exchanges are laid out here (salted arcs, a fixed partition
-    # count, explicit join strategies), so adaptive re-planning has nothing to
-    # improve and costs a planning pass per stage of every round.  It is paused
-    # for the rounds and restored afterwards.
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
 
     def materialize(frame: DataFrame, round_no: int) -> DataFrame:
         if state_dir is None:
@@ -392,25 +408,28 @@ def core_numbers(
 
     try:
         done = _committed_rounds(spark, state_dir) if state_dir else {}
+        if state_dir:
+            _check_same_graph(graph, state_dir, bool(done))
+        if max_iterations is not None:
+            done = {n: path for n, path in done.items() if n <= max_iterations}
         trace: list[RoundStats] = []
         if not done:
             state = materialize(initial_bounds(graph), 0)
             start = 0
         else:
             start = max(done)
-            state = spark.read.parquet(done[start])
+            # The arcs are laid out with the present threshold, so the salts are too.
+            state = spark.read.parquet(done[start]).withColumn("salts", _salts(hub_threshold))
         prev = _round_stats(state, start, 0)
         round_no = start
         converged = start > 0 and prev.changed_vertices == 0
         while not converged and (max_iterations is None or round_no < max_iterations):
             round_no += 1
-            touched = round_no > 1 and prev.changed_degree <= touched_limit
-            state = materialize(refine_bounds(graph, state, round_no, touched), round_no)
+            state = materialize(refine_bounds(graph, state, round_no, round_no > 1), round_no)
             stats = _round_stats(state, round_no, prev.changed_degree)
             trace.append(stats)
             prev = stats
             converged = stats.changed_vertices == 0
         return CoreRun(state, round_no, converged, keys, trace, state_dir or "")
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
         graph.release()

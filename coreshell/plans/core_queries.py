@@ -8,8 +8,6 @@ The ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,15 +22,13 @@ from coreshell.operators.cores import (
 from coreshell.plans import tables
 from coreshell.plans.oracle import FOLLOWS_EDGES, FRIENDSHIPS_EDGES, coreness_sql
 
-log = logging.getLogger("coreshell")
-
 # Round limit of the capped run: bounds after at most this many rounds.
 CAPPED_ROUNDS = 50
 
 
 def decompose(edges: DataFrame, label: str, **options) -> CoreRun:
     run = core_numbers(edges, **options)
-    log.info("%s: %d rounds, converged=%s", label, run.rounds, run.converged)
+    print(f"{label}: {run.rounds} rounds, converged={run.converged}")
     return run
 
 
@@ -117,12 +113,15 @@ def decomposition_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum("degree") / 2).cast("bigint").alias("simple_edges"),
         F.max("coreness").alias("max_coreness"),
     )
-    return sizes.join(run.graph_rounds(), "table_name").select(
+    # An empty table still has its row: one quiet round over nothing.
+    names = spark.createDataFrame([("follows",), ("friendships",)], "table_name string")
+    found = sizes.join(run.graph_rounds(), "table_name")
+    return names.join(found, "table_name", "left").select(
         "table_name",
-        "vertices",
-        "simple_edges",
-        F.col("rounds").cast("bigint").alias("rounds"),
-        "converged",
+        F.coalesce("vertices", F.lit(0)).cast("bigint").alias("vertices"),
+        F.coalesce("simple_edges", F.lit(0)).cast("bigint").alias("simple_edges"),
+        F.coalesce("rounds", F.lit(1)).cast("bigint").alias("rounds"),
+        F.coalesce("converged", F.lit(True)).alias("converged"),
         "max_coreness",
     )
 

@@ -85,7 +85,7 @@ def decompose_edges(
     ).collect()[0]
     total = int(totals["m"])
     print(f"Total messages: {total}")
-    log.info("%s: %d rounds, converged=%s, report in %s", dataset, run.rounds, run.converged, path)
+    print(f"{dataset}: {run.rounds} rounds, converged={run.converged}, report in {path}")
     return FileJobSummary(
         dataset, path, int(totals["v"]), int(totals["e"]), run.rounds, run.converged,
         None if totals["k"] is None else int(totals["k"]), total, positioned,

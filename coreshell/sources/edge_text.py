@@ -91,13 +91,11 @@ def parse_lines(lines: DataFrame, line: str = "line", locate: tuple[str, ...] =
             F.to_json(F.struct(F.col(line).alias("line"))),
         )
     )
-    return parsed.where(F.col("status") != F.lit(SKIPPED)).select(
-        F.when(F.col("status") == F.lit(MALFORMED), failure)
-        .otherwise(F.col("src"))
-        .cast("bigint")
-        .alias("src"),
-        F.col("dst"),
+    # The error sits in the filter, so no choice of columns and no count can skip it.
+    is_edge = F.when(F.col("status") == F.lit(MALFORMED), failure.cast("boolean")).otherwise(
+        F.col("status") != F.lit(SKIPPED)
     )
+    return parsed.where(is_edge).select("src", "dst")
 
 
 def read_edge_list(spark: SparkSession, path: str) -> DataFrame:

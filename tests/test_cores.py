@@ -203,15 +203,27 @@ def test_innermost_core_and_its_edges(spark):
     assert result.where(F.col("coreness") > 3).count() == 0
 
 
-def test_touched_rounds_give_the_same_result(spark):
-    rng = random.Random(21)
-    chains = [(i, i + 1) for i in range(60)]
-    noise = [(rng.randrange(80), rng.randrange(80)) for _ in range(150)]
-    edges = spark.createDataFrame(chains + noise, "src long, dst long")
-    full = core_numbers(edges, touched_limit=0)
-    touched = core_numbers(edges, touched_limit=10**9)
-    assert sorted(map(tuple, full.result.collect())) == sorted(map(tuple, touched.result.collect()))
-    assert full.rounds == touched.rounds
-    assert [(t.changed_vertices, t.messages, t.bound_sum) for t in full.trace] == [
-        (t.changed_vertices, t.messages, t.bound_sum) for t in touched.trace
-    ]
+def _clique_with_tail(spark):
+    pairs = [(i, j) for i in range(8) for j in range(i)] + [(i, i + 1) for i in range(7, 20)]
+    return spark.createDataFrame(pairs, "src long, dst long")
+
+
+def test_a_run_leaves_the_session_as_it_was(spark):
+    before = dict(spark.conf.getAll)
+    core_numbers(_clique_with_tail(spark))
+    assert dict(spark.conf.getAll) == before
+
+
+def test_resume_with_another_hub_threshold(spark, scratch):
+    edges = _clique_with_tail(spark)
+    whole = core_numbers(edges)
+    core_numbers(edges, max_iterations=2, state_dir=scratch)
+    resumed = core_numbers(edges, hub_threshold=2, state_dir=scratch)
+    assert resumed.rounds == whole.rounds and resumed.converged
+    assert sorted(map(tuple, resumed.result.collect())) == sorted(map(tuple, whole.result.collect()))
+
+
+def test_resume_with_another_graph_raises(spark, scratch):
+    core_numbers(_clique_with_tail(spark), max_iterations=1, state_dir=scratch)
+    with pytest.raises(ValueError, match="another graph"):
+        core_numbers(spark.createDataFrame([(1, 2)], "src long, dst long"), state_dir=scratch)

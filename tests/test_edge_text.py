@@ -88,3 +88,10 @@ def test_quarantine_lists_each_line_once_with_first_arrival(spark):
         ("g", "g/f1", 1, "1,2", "one_token", t1),
         ("g", "g/f1", 3, "x y", "not_integer", t1),
     ]
+
+
+@pytest.mark.parametrize("use", [lambda e: e.count(), lambda e: e.select("dst").collect()])
+def test_a_malformed_line_fails_whatever_is_read(spark, use):
+    lines = spark.createDataFrame([("1 2",), ("3;4",)], "line string")
+    with pytest.raises(Exception, match="3;4"):
+        use(edge_text.parse_lines(lines))
