@@ -32,6 +32,17 @@ def committed(spark: SparkSession, root: str) -> dict[int, str]:
     return found
 
 
+def check_progress(spark: SparkSession, root: str, checkpoint: str) -> None:
+    """Raise if ``root`` holds batches that the query of ``checkpoint`` did not write.
+
+    A query that starts with a fresh checkpoint numbers its batches from 0 again, and
+    its new rows would pass for replays of the old ones.
+    """
+    started = storage.path_exists(spark, f"{checkpoint.rstrip('/')}/offsets")
+    if not started and committed(spark, root):
+        raise ValueError(f"{root} holds the batches of a query with another checkpoint")
+
+
 def write_batch(frame: DataFrame, root: str, batch_id: int) -> str:
     """Write ``frame`` as batch ``batch_id`` unless that batch already committed."""
     spark = frame.sparkSession

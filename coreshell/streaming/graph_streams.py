@@ -73,8 +73,9 @@ def start_neighbor_counts(
 
     After each micro-batch the vertices whose count changed are written as
     one batch folder under ``out_root``; :func:`read_neighbor_counts` gives
-    the current counts.
+    the current counts.  Old output with a fresh checkpoint raises.
     """
+    batch_table.check_progress(follows.sparkSession, out_root, checkpoint)
     counts = (
         _neighbor_pairs(follows.select("src", "dst"))
         .dropDuplicates(["id", "neighbor"])
@@ -108,11 +109,13 @@ def start_core_numbers(
 
     Each micro-batch's ``(src, dst)`` rows are appended under
     ``out_root/edges``; then the graph of all edges so far is decomposed and
-    its result written as that batch under ``out_root/cores``.
+    its result written as that batch under ``out_root/cores``.  Old output with
+    a fresh checkpoint raises.
     """
     spark = follows.sparkSession
     edges_root = f"{out_root.rstrip('/')}/edges"
     cores_root = f"{out_root.rstrip('/')}/cores"
+    batch_table.check_progress(spark, edges_root, checkpoint)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if batch_id in batch_table.committed(spark, cores_root):

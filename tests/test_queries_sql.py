@@ -11,6 +11,7 @@ from coreshell.plans import catalog_queries as cq
 from coreshell.plans import core_queries as q
 from coreshell.plans import graph_queries as gq
 from coreshell.plans import jobs
+from coreshell.plans import stream_queries as sq
 
 from .conftest import assert_matches_sql
 
@@ -25,6 +26,8 @@ CHEAP = [
     (gq.raw_degrees_web_links, gq.RAW_DEGREES_WEB_LINKS_SQL),
     (gq.validate_edge_lines, gq.VALIDATE_EDGE_LINES_SQL),
     (gq.quarantine_edge_lines, gq.QUARANTINE_EDGE_LINES_SQL),
+    (sq.stream_neighbor_counts, sq.STREAM_NEIGHBOR_COUNTS_SQL),
+    (sq.stream_ingest_edge_lines, sq.STREAM_INGEST_EDGE_LINES_SQL),
     (q.initial_bounds_friendships, q.INITIAL_BOUNDS_FRIENDSHIPS_SQL),
     (q.refine_bounds_one_round, q.REFINE_BOUNDS_ONE_ROUND_SQL),
     (q.neighbor_degree_observations, q.NEIGHBOR_DEGREE_OBSERVATIONS_SQL),
@@ -50,6 +53,14 @@ DECOMPOSITIONS = [
     (cq.core_numbers_web_links, cq.CORE_NUMBERS_WEB_LINKS_SQL),
     (cq.graph_core_summary, cq.GRAPH_CORE_SUMMARY_SQL),
     (cq.yearly_degeneracy_follows, cq.YEARLY_DEGENERACY_FOLLOWS_SQL),
+    (q.core_numbers_order_cust, q.CORE_NUMBERS_ORDER_CUST_SQL),
+    (q.total_messages_follows, q.TOTAL_MESSAGES_FOLLOWS_SQL),
+    (q.coreness_histogram_follows, q.CORENESS_HISTOGRAM_FOLLOWS_SQL),
+    (q.shell_degree_profile_follows, q.SHELL_DEGREE_PROFILE_FOLLOWS_SQL),
+    (q.message_load_by_shell_follows, q.MESSAGE_LOAD_BY_SHELL_FOLLOWS_SQL),
+    (q.iterations_histogram_friendships, q.ITERATIONS_HISTOGRAM_FRIENDSHIPS_SQL),
+    (q.top_degree_follows, q.TOP_DEGREE_FOLLOWS_SQL),
+    (sq.stream_core_numbers_follows, sq.STREAM_CORE_NUMBERS_FOLLOWS_SQL),
     (jobs.decompose_run_summary, jobs.DECOMPOSE_RUN_SUMMARY_SQL),
 ]
 

@@ -6,6 +6,7 @@ import os
 import time
 
 import pandas as pd
+import pytest
 
 from coreshell.operators.cores import core_numbers
 from coreshell.operators.graph import neighbor_counts
@@ -56,6 +57,10 @@ def test_neighbor_counts_survive_a_restart(spark, scratch):
     got = dict(map(tuple, graph_streams.read_neighbor_counts(spark, out).collect()))
     batch = spark.createDataFrame(FIRST + SECOND, "src long, dst long")
     assert got == dict(map(tuple, neighbor_counts(batch).collect()))
+    # With a fresh checkpoint, new batches would pass for replays of the old ones.
+    source = _source(spark, feed, graph_streams.FOLLOWS_SCHEMA)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        graph_streams.start_neighbor_counts(source, out, f"{scratch}/fresh")
 
 
 def test_core_numbers_refresh_after_each_batch(spark, scratch):
