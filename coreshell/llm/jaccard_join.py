@@ -12,9 +12,10 @@ or a licence text that recurs everywhere does not bring its documents together.
 
 A list is not expanded into all its pairs.  Its members are first compared with
 its lowest id only; linked ones are one component, however many near copies a
-text has.  Only members that are still in different components, and that share
-as many lists as linked sets must, are then compared with each other, which loses
-no link that could join two components.
+text has.  Only members that are still in different components are then paired
+with each other.  A short parity sketch of each set bounds how much two sets can have
+in common, so that most pairs end inside the join; the rest must also share as many
+lists as linked sets do before their texts are compared.  No bound loses a link.
 """
 
 from __future__ import annotations
@@ -44,6 +45,8 @@ COUNTED_AT_ONCE = 4_000_000
 FREQUENT_IN_TASK = 4
 FREQUENT = 50
 ORDERED_LAST = 200_000
+# 64-bit numbers in a set's parity sketch; sets of up to some hundred shingles are told apart well.
+SKETCH = 8
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -77,6 +80,15 @@ def shingle_set(text: str | None) -> np.ndarray:
     return np.unique(shingle_sequence(text))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits that tell whether an odd number of shingles falls on each of them.
+
+    Two sketches differ in at most as many bits as the sets differ in shingles.
+    """
+    bit = (shingles % np.uint64(64 * SKETCH)).astype(np.int64)
+    return np.packbits(np.bincount(bit, minlength=64 * SKETCH) % 2 == 1).view(np.int64)
+
+
 def needed_overlap(n: int, m: int) -> int:
     """Least intersection with which sets of ``n`` and ``m`` shingles link."""
     return -(-PERCENT * (n + m) // (100 + PERCENT))
@@ -102,7 +114,7 @@ def light_boundary() -> int:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document size and digest of its set; now and then a row of frequent shingles."""
+    """Per document size, digest and sketch of its set; now and then a row of frequent shingles."""
     held: list[np.ndarray] = []
 
     def frequent() -> tuple[list, list]:
@@ -111,11 +123,11 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.clear()
         return shingles[often].view(np.int64), n[often]
 
-    def rows(ids, sizes, digests, shingles, counts) -> pa.RecordBatch:
+    def rows(ids, sizes, digests, sketches, shingles, counts) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [ids, pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-             pa.array(shingles, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))],
-            names=["doc_id", "n_shingles", "digest", "frequent", "counts"],
+             pa.array(sketches, pa.list_(pa.int64())), pa.array(shingles, pa.list_(pa.int64())), pa.array(counts, pa.list_(pa.int64()))],
+            names=["doc_id", "n_shingles", "digest", "sketch", "frequent", "counts"],
         )
 
     id_type = None
@@ -125,11 +137,12 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held += sets
         nothing = [None] * len(sets)
         yield rows(batch.column(0), [len(s) for s in sets],
-                   [xxhash.xxh3_128_digest(s) for s in sets], nothing, nothing)
+                   [xxhash.xxh3_128_digest(s) for s in sets], [parity_sketch(s) for s in sets],
+                   nothing, nothing)
         if sum(map(len, held)) >= COUNTED_AT_ONCE:
-            yield rows(pa.nulls(1, id_type), [None], [None], *([x] for x in frequent()))
+            yield rows(pa.nulls(1, id_type), [None], [None], [None], *([x] for x in frequent()))
     if held:
-        yield rows(pa.nulls(1, id_type), [None], [None], *([x] for x in frequent()))
+        yield rows(pa.nulls(1, id_type), [None], [None], [None], *([x] for x in frequent()))
 
 
 def _list_entries(last: np.ndarray, boundary: int):
@@ -205,7 +218,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     summaries = docs.mapInArrow(
         _summaries, f"doc_id {id_type}, n_shingles bigint, digest binary, "
-        "frequent array<bigint>, counts array<bigint>"
+        "sketch array<bigint>, frequent array<bigint>, counts array<bigint>"
     ).transform(cut_lineage)
     last = (
         summaries.where("frequent is not null").select(F.inline(F.arrays_zip("frequent", "counts")))
@@ -215,9 +228,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     order = np.array([r["frequent"] for r in reversed(last)], np.int64).view(np.uint64)
 
     # Documents with equal sets are one class, named by its lowest id.
-    sizes = summaries.where("digest is not null").select("doc_id", "n_shingles", "digest")
-    lowest = sizes.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("class_id"))
-    classes = sizes.join(lowest, "digest", "left").select(
+    sizes = summaries.where("digest is not null").select("doc_id", "n_shingles", "digest", "sketch")
+    lowest = sizes.where("n_shingles > 0").groupBy("digest").agg(
+        F.min("doc_id").alias("class_id"), F.first("sketch").alias("sketch")
+    )
+    classes = sizes.join(lowest.drop("sketch"), "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id")
     ).transform(cut_lineage)
     class_of = classes.select("doc_id", "class_id", "n_shingles").distinct()
@@ -272,12 +287,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     by_key = Window.partitionBy("key")
     open_lists = placed.withColumn("low", F.min("component").over(by_key)).withColumn(
         "high", F.max("component").over(by_key)
-    ).where(F.col("low") < F.col("high")).drop("low", "high").transform(cut_lineage)
+    ).where(F.col("low") < F.col("high")).drop("low", "high").join(lowest.drop("digest"), "class_id").transform(cut_lineage)
     x, y = open_lists.alias("x"), open_lists.alias("y")
     apart = (
         x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.class_id") < F.col("y.class_id"))
                & (F.col("x.component") != F.col("y.component"))
-               & _sizes_allow("x.n_shingles", "y.n_shingles"))
+               & _sizes_allow("x.n_shingles", "y.n_shingles") & _sketches_allow("x", "y"))
         .groupBy(F.col("x.class_id").alias("a"), F.col("y.class_id").alias("b"))
         .agg(F.count(F.lit(1)).alias("shared"), F.first("x.n_shingles").alias("n"),
              F.first("y.n_shingles").alias("m"))
@@ -298,15 +313,27 @@ def _sizes_allow(n: str, m: str):
     return (100 * F.col(n) >= PERCENT * F.col(m)) & (100 * F.col(m) >= PERCENT * F.col(n))
 
 
+def _needed_overlap(n: str, m: str):
+    return F.ceil(PERCENT * (F.col(n) + F.col(m)) / (100 + PERCENT))
+
+
+def _sketches_allow(x: str, y: str):
+    """Whether two sets can differ in as few shingles as linked sets do."""
+    n, m = f"{x}.n_shingles", f"{y}.n_shingles"
+    differing = sum(
+        F.bit_count(F.col(f"{x}.sketch")[i].bitwiseXOR(F.col(f"{y}.sketch")[i])) for i in range(SKETCH)
+    )
+    return differing <= F.col(n) + F.col(m) - 2 * _needed_overlap(n, m)
+
+
 def _shared_in_lists(n: str, m: str):
     """Fewest lists that two linked sets share.
 
     Of the set whose listed part ends first, only the rest can add to the
     intersection beyond the lists both are in.
     """
-    overlap = F.ceil(PERCENT * (F.col(n) + F.col(m)) / (100 + PERCENT))
     rest = lambda size: F.ceil(PERCENT * F.col(size) / 100) - 1
-    return overlap - F.greatest(rest(n), rest(m))
+    return _needed_overlap(n, m) - F.greatest(rest(n), rest(m))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:

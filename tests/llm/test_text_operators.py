@@ -96,6 +96,15 @@ def test_exact_copies(spark, docs, texts, empty):
     assert exact_dedup.drop_exact_copies(empty, exact_dedup.scratch_index(spark)).count() == 0
 
 
+def test_sketches_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(3)
+    for n, changed in ((0, 1), (5, 2), (150, 30), (6000, 900)):
+        a = np.unique(rng.integers(0, 2**63, n, dtype=np.uint64))
+        b = np.union1d(a[changed:], rng.integers(0, 2**63, changed, dtype=np.uint64))
+        bits = np.unpackbits((jaccard_join.parity_sketch(a) ^ jaccard_join.parity_sketch(b)).view(np.uint8))
+        assert bits.sum() <= len(np.setxor1d(a, b))
+
+
 def test_near_duplicate_groups(docs, texts, empty):
     sets = {}
     for i, text in texts.items():
