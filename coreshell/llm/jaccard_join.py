@@ -42,8 +42,8 @@ COMPARISON_COST = 4
 # Shingles counted together in a task, the documents there that make one frequent,
 # and how many of the most frequent ones are put last.  The order never changes a result.
 COUNTED_AT_ONCE = 4_000_000
-FREQUENT_IN_TASK = 4
-FREQUENT = 50
+FREQUENT_IN_TASK = 2
+FREQUENT = 8
 ORDERED_LAST = 200_000
 # 64-bit numbers in a set's parity sketch; sets of up to some hundred shingles are told apart well.
 SKETCH = 8
@@ -116,6 +116,7 @@ def light_boundary() -> int:
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document size, digest and sketch of its set; now and then a row of frequent shingles."""
     held: list[np.ndarray] = []
+    seen: set[bytes] = set()  # equal sets count once a task, as they enter the lists once
 
     def frequent() -> tuple[list, list]:
         shingles, n = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_counts=True)
@@ -134,11 +135,14 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         id_type = batch.schema.field(0).type
         sets = [shingle_set(text.as_py()) for text in batch.column(1)]
-        held += sets
+        digests = [xxhash.xxh3_128_digest(s) for s in sets]
+        for s, digest in zip(sets, digests):
+            if digest not in seen:
+                seen.add(digest)
+                held.append(s)
         nothing = [None] * len(sets)
-        yield rows(batch.column(0), [len(s) for s in sets],
-                   [xxhash.xxh3_128_digest(s) for s in sets], [parity_sketch(s) for s in sets],
-                   nothing, nothing)
+        yield rows(batch.column(0), [len(s) for s in sets], digests,
+                   [parity_sketch(s) for s in sets], nothing, nothing)
         if sum(map(len, held)) >= COUNTED_AT_ONCE:
             yield rows(pa.nulls(1, id_type), [None], [None], [None], *([x] for x in frequent()))
     if held:
