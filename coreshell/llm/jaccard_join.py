@@ -5,12 +5,14 @@ shingles is 0.75 or more.  The join is exact.
 
 *Light* sets are those so small that listing all their subsets of the size that
 a link needs costs less than comparing texts; two light sets link exactly when
-they share such a subset.  *Heavy* sets are found through inverted lists: order
+they share a subset as large as sets of their sizes need.  A smaller subset proves
+nothing for them, but each of them that links with any set in its list also links
+with the smallest one there, which therefore stands for the list.  *Heavy* sets are found through inverted lists: order
 all shingles in one way, and two linked sets share one of the first quarter of
 each.  Shingles that many documents share come last in that order, so a passage
 or a licence text that recurs everywhere does not bring its documents together.
 
-A list is not expanded into all its pairs.  Its members are first compared with
+An inverted list is not expanded into all its pairs.  Its members are first compared with
 its lowest id only; linked ones are one component, however many near copies a
 text has.  Only members that are still in different components are then paired
 with each other.  A short parity sketch of each set bounds how much two sets can have
@@ -152,6 +154,8 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _list_entries(last: np.ndarray, boundary: int):
     """The function that writes each set into the lists where its links must meet it.
 
+    ``subset`` is the size of the subset that a list stands for, 0 for inverted lists;
+    ``size`` is that of the set, given only where the smallest set leads the list.
     ``last`` holds the frequent shingles, most frequent last.
     """
     by_value = np.argsort(last)
@@ -169,28 +173,32 @@ def _list_entries(last: np.ndarray, boundary: int):
         written: set[bytes] = set()  # equal sets enter the lists once a task
         for batch in batches:
             keys, counts = [], []
-            proven: list[np.ndarray] = []
+            subsets: list[np.ndarray] = []
+            sizes: list[int] = []
             for text in batch.column(1):
                 s = shingle_set(text.as_py())
-                own, certain = [np.empty(0, np.uint64)], 0
+                own, listed = [np.empty(0, np.uint64)], np.empty(0, np.int32)
                 if len(s) and (digest := xxhash.xxh3_128_digest(s)) not in written:
                     written.add(digest)
                     if len(s) <= boundary:
+                        parts = [part for size in subset_sizes(len(s)) for part in combinations(s, size)]
                         own.append(np.array([
-                            xxhash.xxh3_64_intdigest(np.array(part, np.uint64), seed=size)
-                            for size in subset_sizes(len(s)) for part in combinations(s, size)
+                            xxhash.xxh3_64_intdigest(np.array(part, np.uint64), seed=len(part)) for part in parts
                         ], np.uint64))
-                        certain = len(own[-1])
+                        listed = np.array([len(part) for part in parts], np.int32)
                     if 100 * len(s) >= PERCENT * (boundary + 1):
                         own.append(first_ones(s))
                 keys.append(np.concatenate(own))
                 counts.append(len(keys[-1]))
-                proven.append(np.arange(counts[-1]) < certain)
+                subsets.append(np.pad(listed, (0, counts[-1] - len(listed))))
+                sizes.append(len(s))
             source = np.repeat(np.arange(len(counts)), counts)
+            subset = np.concatenate(subsets)
+            size = np.where(subset > 0, np.array(sizes, np.int32)[source], 0).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(keys).view(np.int64)),
-                 batch.column(0).take(pa.array(source)), pa.array(np.concatenate(proven))],
-                names=["key", "doc_id", "proven"],
+                 batch.column(0).take(pa.array(source)), pa.array(subset), pa.array(size)],
+                names=["key", "doc_id", "subset", "size"],
             )
 
     return entries
@@ -241,30 +249,34 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     ).transform(cut_lineage)
     class_of = classes.select("doc_id", "class_id", "n_shingles").distinct()
 
-    in_list = Window.partitionBy("key", "proven")
+    in_list = Window.partitionBy("key", "subset")
+    member = F.struct("size", "doc_id")
     lists = (
         docs.mapInArrow(
-            _list_entries(order, light_boundary()), f"key bigint, doc_id {id_type}, proven boolean"
+            _list_entries(order, light_boundary()), f"key bigint, doc_id {id_type}, subset int, size int"
         )
-        .withColumn("first_id", F.min("doc_id").over(in_list))
-        .withColumn("last_id", F.max("doc_id").over(in_list))
-        .where(F.col("first_id") < F.col("last_id"))
+        .withColumn("first", F.min(member).over(in_list))
+        .withColumn("last", F.max(member).over(in_list))
+        .where(F.col("first") < F.col("last"))
+        .withColumn("first_id", F.col("first.doc_id"))
         .join(class_of, "doc_id")
-        .select("key", "proven", "first_id", "class_id", "n_shingles")
+        .select("key", "subset", "first_id", "class_id", "n_shingles")
         .transform(cut_lineage)
     )
     first_class = class_of.select(
         F.col("doc_id").alias("first_id"), F.col("class_id").alias("a"), F.col("n_shingles").alias("n")
     )
-    # First only pairs that meet in so many lists that they are likely to link.
+    # First only pairs that a common subset proves, or that meet in so many lists that they are likely to link.
+    proven = F.col("subset") > 0
     pairs = (
-        lists.groupBy("first_id", "class_id", "proven", "n_shingles").agg(F.count(F.lit(1)).alias("shared"))
+        lists.groupBy("first_id", "class_id", "subset", "n_shingles").agg(F.count(F.lit(1)).alias("shared"))
         .join(first_class, "first_id")
-        .select("a", F.col("class_id").alias("b"), "proven", "n", F.col("n_shingles").alias("m"), "shared")
+        .select("a", F.col("class_id").alias("b"), "subset", "n", F.col("n_shingles").alias("m"), "shared")
         .where((F.col("a") != F.col("b")) & _sizes_allow("n", "m"))
-        .where(F.col("proven") | (F.col("shared") >= _shared_in_lists("n", "m")))
+        .where(F.when(proven, F.col("subset") >= _needed_overlap("n", "m"))
+               .otherwise(F.col("shared") >= _shared_in_lists("n", "m")))
         .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .agg(F.max("proven").alias("proven"))
+        .agg(F.max(proven).alias("proven"))
         .transform(cut_lineage)
     )
 
@@ -285,7 +297,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     reached = connected_components(links).transform(cut_lineage)
 
     # What is left: members of one list in different components, not yet compared.
-    placed = lists.where("not proven").select("key", "class_id", "n_shingles").distinct().join(
+    placed = lists.where("subset = 0").select("key", "class_id", "n_shingles").distinct().join(
         reached, F.col("class_id") == F.col("id"), "left"
     ).select("key", "class_id", "n_shingles", F.coalesce("component", "class_id").alias("component"))
     by_key = Window.partitionBy("key")

@@ -105,7 +105,7 @@ def test_sketches_never_differ_more_than_their_sets():
         assert bits.sum() <= len(np.setxor1d(a, b))
 
 
-def test_near_duplicate_groups(docs, texts, empty):
+def similar_groups(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
     sets = {}
     for i, text in texts.items():
         words = [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")]
@@ -116,12 +116,32 @@ def test_near_duplicate_groups(docs, texts, empty):
             for j, b in sets.items():
                 if a and b and 100 * len(a & b) >= 75 * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
-    found = {r["doc_id"]: (r["n_shingles"], r["component_id"])
-             for r in jaccard_join.near_duplicate_groups(docs).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in sets.items()}
+    return {i: (len(s), group[i]) for i, s in sets.items()}
+
+
+def found_groups(docs) -> dict[int, tuple[int, int]]:
+    return {r["doc_id"]: (r["n_shingles"], r["component_id"])
+            for r in jaccard_join.near_duplicate_groups(docs).collect()}
+
+
+def test_near_duplicate_groups(docs, texts, empty):
+    assert found_groups(docs) == similar_groups(texts)
     assert jaccard_join.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicate_groups_of_short_texts(spark):
+    # Made-up stretches of one word sequence, with and without another word at an end.
+    words = "a b c d e f g h i j k l".split()
+    short = [words[i : i + n] for n in range(7, 12) for i in range(0, 13 - n, 3)]
+    short += [[*words[:n], "x"] for n in range(7, 10)] + [["y", *words[:n]] for n in range(7, 10)]
+    alone = {0: "a b c d e f g h", 1: "a b c d e f g x", 2: "p q r s t u v w x", 3: "p q r s t u v w y"}
+    assert {i: c for i, (_, c) in similar_groups(alone).items()} == {i: i for i in alone}
+    random.Random(1).shuffle(short)
+    for texts in (alone, {i: " ".join(w) for i, w in enumerate(short)}):
+        made = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+        assert found_groups(made) == similar_groups(texts)
+
+
 def test_repeated_passages(docs, empty):
     found = {r["doc_id"]: r for r in passages.find_repeated_passages(docs).collect()}
     assert set(found) == {24, 25, 26, 27, 31, 32}
