@@ -16,6 +16,7 @@ repeat are packed as often as they occur.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -41,14 +42,22 @@ BYTE_LEVEL_SPLIT = (
 
 
 def byte_level_bpe(path: str):
-    """The tokenizer of a file of base64 tokens with their ranks, which are their ids."""
+    """The tokenizer of a file of base64 tokens with their ranks, which are their ids.
+
+    Tokens added to the vocabulary, such as an end mark written out in a text, are in
+    the ``.json`` file of the same name, if there is one.
+    """
     import tiktoken
 
     with open(path, "rb") as lines:
         pairs = (line.split() for line in lines)
         ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    added = {}
+    if os.path.exists(described := os.path.splitext(path)[0] + ".json"):
+        with open(described, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
     return tiktoken.Encoding(
-        "byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={}
+        "byte_level", pat_str=BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added
     )
 
 
@@ -61,7 +70,7 @@ def tokenize_pieces(
     Returns ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before
     it), ``length`` and ``ids_crc32``; with ``keep_ids`` also the ``ids``.  If a
     document is cut, its first piece takes the remainder.  ``tokenizer`` is the
-    path of a file of ranks, by default ``byte_bpe_50k.tiktoken`` in the folder
+    path of a file of ranks, see :func:`byte_level_bpe`, by default ``byte_bpe_50k.tiktoken`` in the folder
     that the environment variable TOKENIZER_DIR names.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -69,12 +78,12 @@ def tokenize_pieces(
               ("ids_crc32", pa.int64())] + [("ids", pa.list_(pa.int32()))] * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_level_bpe(path).encode_ordinary
+        tokens = byte_level_bpe(path)
         for batch in batches:
             rows: list[tuple] = []
             source: list[int] = []
             for at, text in enumerate(batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), END_ID], dtype="<u4")
+                ids = np.array([*tokens.encode(text.as_py() or "", allowed_special="all"), END_ID], dtype="<u4")
                 first = (len(ids) - 1) % max_tokens + 1
                 starts = [0, *range(first, len(ids), max_tokens)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):

@@ -196,6 +196,18 @@ def test_packing_is_an_exact_round_trip(docs, texts, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_added_tokens_in_a_text_keep_their_ids(spark):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up texts with the end mark written out.
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>\n", "it's  <|endoftext| > <|endoftext|>x"]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["ids"] for r in packing.tokenize_pieces(made, keep_ids=True).collect()}
+    assert found == {i: [*reference.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+    assert found[0] == [64, 220, 50256, 275, 0]
+
+
 def test_local_search_beats_best_fit():
     lengths = np.random.default_rng(0).integers(600, 800, 400)
     before, after = packing.best_fit(lengths, 2048), packing.pack_group(lengths, 2048)
