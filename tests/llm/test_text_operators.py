@@ -249,6 +249,22 @@ def test_main_text():
     assert html_text.main_texts([legal + s for s in stories]) == [s[3:-4] for s in stories]
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='has-sidebar'><article>a <b>b</b></article><div>c</div></div>", "a b"),
+    ("<div class='has-sidebar'><p>a</p><div class='sidebar'>b</div></div>", "a"),
+    ("<div id='sidebar-layout'><div><main><div>a</div><p>b</main></div>c</div><div>d</div>", "a b"),
+    ("<form action='/'><div>x</div><article>a</article><input>y</form><article>b</article>", "a b"),
+    ("<article>a <a href='/hidden-gems'>b</a> <i data-id='search'>c</i> <i title='x hidden'>d</i></article>", "a b c d"),
+    ("<article>a <p hidden>b</p><p ID=search>c</p><p class = 'x ad'>d</p></article>", "a"),
+    ("<form><article>a</article><div class='comments'><article>b</article></div></form>", "a"),
+    ("<form><nav><article>a</article></nav><div><p class='ad'>b<article>c</article></div></form><p>d</p>", "c"),
+    ("<div class='with comments'><article>a</article></div>", "a"),
+    ("<nav><article>a</article></nav><div role='search'><article>b</article></div><p>c</p>", "c"),
+])
+def test_main_text_inside_wrappers(page, text):
+    assert html_text.main_texts([page]) == [text]
+
+
 def test_main_text_of_every_row(spark):
     rows = [(i, f"http://h{i % 2}.example/{i}", None if i == 3 else f"<article>t{i}</article>") for i in range(9)]
     pages = spark.createDataFrame(rows + [(None, None, "<main>x</main>")], "page_id long, url string, html string")
