@@ -249,6 +249,13 @@ def test_main_text():
     assert html_text.main_texts([legal + s for s in stories]) == [s[3:-4] for s in stories]
 
 
+def test_copies_of_a_page_keep_their_text():
+    legal = "<div>all rights reserved by the company that made this</div>"
+    stories = [prose(random.Random(i), 20) for i in (1, 1, 1, 2, 3)]
+    assert html_text.main_texts([f"<p>{s}</p>" for s in stories[:3]]) == stories[:3]
+    assert html_text.main_texts([f"{legal}<p>{s}</p>" for s in stories]) == stories
+
+
 @pytest.mark.parametrize("page, text", [
     ("<div class='has-sidebar'><article>a <b>b</b></article><div>c</div></div>", "a b"),
     ("<div class='has-sidebar'><p>a</p><div class='sidebar'>b</div></div>", "a"),
