@@ -279,6 +279,19 @@ def test_main_text_of_every_row(spark):
     assert found == {i: "" if i == 3 else f"t{i}" for i in range(9)} | {None: "x"}
 
 
+def test_boilerplate_is_counted_over_the_whole_host(spark):
+    legal = "<div>all rights reserved by the company that made this</div>"
+    stories = {i: prose(random.Random(i), 20) for i in range(1200)}
+    stories[7] = stories[8] = stories[9]
+    rows = [(i, f"http://{'ab'[i % 300 == 1]}.example/{i}", (legal if i % 300 < 2 else "") + f"<p>{s}</p>")
+            for i, s in stories.items()]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(6)
+    found = {r["page_id"]: r["text"] for r in html_text.extract_main_text(pages).collect()}
+    assert found == stories
+    few = pages.where("page_id in (0, 1, 300, 301)")
+    assert all(r["text"].startswith("all rights") for r in html_text.extract_main_text(few).collect())
+
+
 def test_fixity_audit_finds_planted_damage(spark):
     rows = [(f"f{i % 3}", i * 50_000, f"record {i}") for i in range(300)]
     good = spark.createDataFrame(rows, "file string, offset long, record string")
