@@ -353,6 +353,17 @@ def _shared_in_lists(n: str, m: str):
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without near copies: of each group the lowest id stays."""
-    kept = near_duplicate_groups(docs).where(F.col("doc_id") == F.col("component_id"))
-    return docs.join(kept.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
+    """The rows of ``docs`` without near copies: of each group the lowest id stays.
+
+    A row without an id is known by its text and comes after all ids.
+    """
+    row_id = F.col("doc_id")
+    if not docs.where(row_id.isNull()).isEmpty():
+        none = F.lit(0).cast(docs.schema["doc_id"].dataType)
+        digest = F.when(row_id.isNull(), F.md5(F.coalesce("text", F.lit("")))).otherwise("")
+        row_id = F.struct(
+            row_id.isNull().alias("missing"), F.coalesce(row_id, none).alias("id"), digest.alias("digest")
+        )
+    groups = near_duplicate_groups(docs.select(row_id.alias("doc_id"), "text"))
+    kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("row_id"))
+    return docs.withColumn("row_id", row_id).join(kept.distinct(), "row_id", "left_semi").select(*docs.columns)

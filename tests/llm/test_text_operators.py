@@ -142,6 +142,16 @@ def test_near_duplicate_groups_of_short_texts(spark):
         assert found_groups(made) == similar_groups(texts)
 
 
+def test_rows_without_id_are_compared_too(spark):
+    long = prose(random.Random(2), 90)
+    rows = [(None, long + " end"), (0, long), (None, "a b c d e f g"), (None, "A b c d e f g"), (None, None),
+            (None, prose(random.Random(3), 80)), (4, "x")]
+    kept = jaccard_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = {(r["doc_id"], r["text"]) for r in kept}
+    # Of the two that differ only in case, either may stay.
+    assert len(kept) == 5 and found - {rows[2], rows[3]} == {rows[1], rows[4], rows[5], rows[6]}
+
+
 def test_repeated_passages(docs, empty):
     found = {r["doc_id"]: r for r in passages.find_repeated_passages(docs).collect()}
     assert set(found) == {24, 25, 26, 27, 31, 32}
