@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from coreshell import storage
 from coreshell.llm import (
+    centroids,
     exact_dedup,
     html_text,
     jaccard_join,
+    license_scan,
     mixing,
     packing,
     passages,
@@ -79,3 +81,13 @@ def extract_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's passages of over 50 words that another document has as well."""
     return passages.find_repeated_passages(_table(spark, data_dir, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding vector, and how tight the clusters are."""
+    return centroids.cluster_vectors(_table(spark, data_dir, "embeddings"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
