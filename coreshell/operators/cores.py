@@ -6,27 +6,30 @@ degree, replacing every vertex's bound by ``min(bound, h-index of the
 neighbors' bounds)`` - all vertices at once, from the previous round's bounds -
 only ever lowers bounds, never below coreness, and stops exactly at coreness.
 
-Layout and shuffles per round
------------------------------
-The simple arcs are prepared once: deduplicated, tagged, hash-partitioned by
-``(*keys, src, salt)`` and persisted.  A round then
-
-1. expands each vertex's ``(bound, changed)`` to one row per salt and
-   shuffles those rows (``n`` plus a little) to the arcs' partitioning, so the
-   join with the arcs reads the persisted arcs in place;
-2. shuffles one value per arc to the receiving vertex and takes the h-index
-   there (direct form for ordinary vertices, histogram form for hubs, see
-   :mod:`coreshell.operators.neighbors`);
-3. carries each vertex's state row through the same shuffle, so one window
-   pass ranks the values and updates the state, which is then checkpointed.
+What a round costs
+------------------
+Every vertex keeps how many of its neighbors have each bound.  A vertex whose
+bound fell tells its neighbors the old and the new value, they correct their
+counts, and the h-index of the counts is their new bound.  So a round
+
+1. joins the vertices that changed with the arcs, which were deduplicated,
+   hash-partitioned by ``(*keys, src, salt)`` and persisted once and are read
+   in place;
+2. shuffles one message per arc of a changed vertex, added up by receiver and
+   value before the shuffle, so a hub receives one row per value;
+3. joins the receivers with their rows and writes only these.
+
+The state is a *base* of all vertices plus the *changes* of each round since.
+They are merged into a new base after :data:`MERGE_AFTER` rounds, or when a
+round is about to reach a large part of the graph anyway.
 
 A source vertex of degree ``d`` above ``hub_threshold`` spreads its arcs over
 ``ceil(d / hub_threshold)`` salts, so no join group is larger than the
-threshold however skewed the graph is.  A reliable checkpoint per round in
-the shared checkpoint folder cuts the lineage, so a lost executor costs only
-the current round.  The state update is a union and an aggregate rather than
-a join, which keeps Spark's size estimate growing linearly over the rounds
-instead of doubling.
+threshold however skewed the graph is.  Every round is written as Parquet to
+shared storage, so a lost executor costs only the current round.
+
+A round is one SQL statement: with hundreds of short rounds, building the same
+plan from many DataFrame calls took longer than running it.
 """
 
 from __future__ import annotations
@@ -36,11 +39,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from coreshell import storage
-from coreshell.functions.columns import capped_h
 from coreshell.operators.graph import simple_arcs, vertices
 
 RESULT_COLUMNS = ["id", "coreness", "received_messages", "degree", "iterations_to_converge"]
@@ -48,6 +50,9 @@ RESULT_COLUMNS = ["id", "coreness", "received_messages", "degree", "iterations_t
 # Arcs per join group above which a vertex is treated as a hub.
 DEFAULT_HUB_THRESHOLD = 10_000
 
+# Rounds whose changes are kept apart from the base.
+MERGE_AFTER = 8
+
 
 @dataclass
 class PreparedGraph:
@@ -58,14 +63,19 @@ class PreparedGraph:
     keys: tuple[str, ...]
     hub_threshold: int
     plain_arcs: DataFrame
-    has_hubs: bool = True
+    partitions: int
 
     def release(self) -> None:
         self.arcs.unpersist()
 
-
-def _salts(hub_threshold: int) -> Column:
-    return F.greatest(F.lit(1), F.ceil(F.col("degree") / F.lit(hub_threshold))).cast("int")
+    def sql(self, statement: str, **tables: DataFrame) -> DataFrame:
+        """Run ``statement`` over ``tables``, with the graph's key columns put in."""
+        keys = "".join(f"`{k}`, " for k in self.keys)
+        # A vertex meets its arcs once per salt.
+        salts = f"explode(sequence(0, int(ceil(degree / {self.hub_threshold})) - 1)) AS salt"
+        for name, text in (("keys", keys), ("salts", salts), ("row", ", ".join(_ROW))):
+            statement = statement.replace(f"<{name}>", text)
+        return self.arcs.sparkSession.sql(statement, arcs=self.arcs, **tables)
 
 
 def prepare_graph(
@@ -79,8 +89,7 @@ def prepare_graph(
 
     ``edges`` holds ``(*keys, src, dst)``; null endpoints raise.  Every
     endpoint becomes a vertex, including ids seen only on self-loops, which get
-    degree 0.  ``persist=False`` keeps everything lazy, for plans that use the
-    arcs once; it runs no job and assumes hubs may be present.
+    degree 0.  ``persist=False`` is for plans that use the arcs once.
     """
     if hub_threshold < 1:
         raise ValueError("hub_threshold must be at least 1")
@@ -106,169 +115,155 @@ def prepare_graph(
             "id",
             F.coalesce(F.col("degree"), F.lit(0)).cast("bigint").alias("degree"),
         )
-        .withColumn("salts", _salts(hub_threshold))
     )
-    src_side = seed.select(*keys, F.col("id").alias("src"), F.col("salts"))
-    dst_side = seed.select(*keys, F.col("id").alias("dst"), F.col("degree").alias("dst_degree"))
+    hubs = seed.where(F.col("degree") > hub_threshold).select(
+        *keys, F.col("id").alias("src"), F.ceil(F.col("degree") / F.lit(hub_threshold)).alias("salts")
+    )
     laid_out = (
-        arcs.join(src_side, [*keys, "src"])
-        .join(dst_side, [*keys, "dst"])
+        arcs.join(hubs, [*keys, "src"], "left")
         .select(
             *keys,
             "src",
-            F.when(F.col("salts") > 1, F.pmod(F.xxhash64("dst"), F.col("salts")))
-            .otherwise(F.lit(0))
-            .cast("int")
-            .alias("salt"),
+            F.coalesce(F.pmod(F.xxhash64("dst"), F.col("salts")), F.lit(0)).cast("int").alias("salt"),
             "dst",
-            (F.col("dst_degree") > F.lit(hub_threshold)).alias("heavy"),
         )
         .repartition(parts, *keys, "src", "salt")
         .sortWithinPartitions(*keys, "src", "salt")
     )
-    if not persist:
-        return PreparedGraph(laid_out, seed, keys, hub_threshold, arcs, True)
-    laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
-    top = laid_out.agg(F.max(F.col("heavy").cast("int"))).collect()[0][0]
-    return PreparedGraph(laid_out, seed, keys, hub_threshold, arcs, bool(top))
+    if persist:
+        laid_out = laid_out.persist(StorageLevel.MEMORY_AND_DISK)
+    return PreparedGraph(laid_out, seed, keys, hub_threshold, arcs, parts)
+
 
+def initial_bounds(graph: PreparedGraph, upper: DataFrame | None = None) -> DataFrame:
+    """The state before the first round: every vertex's bound is its degree.
 
-def initial_bounds(graph: PreparedGraph) -> DataFrame:
-    """Round-zero state: bound = degree, every vertex changed, counters at start."""
-    return graph.seed.select(
+    With ``upper`` (``*keys, id, bound``), known upper bounds of coreness, a bound
+    starts at the smaller of the two.  A vertex counts as changed in round 0, from no
+    previous bound; ``neighbor_bounds``, how many neighbors have each bound, is empty
+    until the first round.
+    """
+    seed, bound = graph.seed, F.col("degree")
+    if upper is not None:
+        seed = seed.join(upper.select(*graph.keys, "id", "bound"), [*graph.keys, "id"], "left")
+        bound = F.least("degree", "bound")
+    return seed.select(
         *graph.keys,
         "id",
-        F.col("degree").alias("coreness"),
-        F.lit(0).cast("bigint").alias("received_messages"),
+        bound.cast("bigint").alias("coreness"),
+        F.lit(None).cast("bigint").alias("previous"),
         "degree",
         F.lit(1).cast("bigint").alias("iterations_to_converge"),
-        F.lit(True).alias("changed"),
-        "salts",
         F.lit(0).cast("bigint").alias("last_change"),
+        F.create_map().cast("map<bigint,bigint>").alias("neighbor_bounds"),
+        F.lit(0).alias("written"),
     )
 
 
+_ROW = ["coreness", "previous", "degree", "iterations_to_converge", "last_change", "neighbor_bounds"]
+
+# Every vertex's latest row.
+_MERGED = """
+SELECT <keys> id, row.* FROM (
+  SELECT <keys> id, coalesce(latest.row, old.row) AS row
+  FROM (SELECT <keys> id, struct(<row>) AS row FROM {base}) old
+  LEFT JOIN (
+    SELECT <keys> id, max_by(struct(<row>), written) AS row FROM {changes} GROUP BY <keys> id
+  ) latest USING (<keys> id)
+)
+"""
+
+# How often each vertex hears an estimate: all that its neighbors sent by the last round.
+_RECEIVED = """
+SELECT <keys> id, state.* EXCEPT (<keys> id), coalesce(received_messages, 0L) AS received_messages
+FROM {state} state LEFT JOIN (
+  SELECT <keys> dst AS id, sum(sent) AS received_messages
+  FROM {arcs} JOIN (
+    SELECT <keys> id AS src, <salts>, iterations_to_converge - int(last_change = ROUND) AS sent
+    FROM {state} WHERE degree > 0
+  ) USING (<keys> src, salt)
+  GROUP BY <keys> dst
+) USING (<keys> id)
+"""
+
+# Messages correct the receivers' counts of neighbor bounds, and the h-index of the counts,
+# the largest i with at least i values of i or more, is the new bound.
+_ROUND = """
+WITH messages AS (
+  SELECT <keys> id, value, sum(n) AS n
+  FROM (
+    SELECT <keys> dst AS id, inline(array(
+      struct(previous AS value, -1L AS n), struct(coreness AS value, 1L AS n)))
+    FROM {arcs} JOIN (
+      SELECT <keys> id AS src, <salts>, previous, coreness
+      FROM {latest} WHERE last_change = ROUND - 1 AND degree > 0
+    ) USING (<keys> src, salt)
+  )
+  WHERE value IS NOT NULL
+  GROUP BY <keys> id, value
+), heard AS (
+  SELECT <keys> id, map_from_entries(collect_list(message)) AS messages, max_by(row, written) AS row
+  FROM (
+    SELECT <keys> id, struct(value, n) AS message, NULL AS row, NULL AS written FROM messages
+    UNION ALL
+    SELECT <keys> id, NULL, struct(<row>), written FROM {changes}
+  )
+  GROUP BY <keys> id
+), present AS (
+  SELECT <keys> id, if(size(messages) > 0, messages, NULL) AS messages, row.*
+  FROM (
+    SELECT <keys> id, messages, coalesce(heard.row, old.row) AS row
+    FROM (SELECT <keys> id, struct(<row>) AS row FROM {base}) old
+    JOIN_KIND JOIN heard USING (<keys> id)
+  )
+), counted AS (
+  SELECT * EXCEPT (neighbor_bounds), if(messages IS NULL, neighbor_bounds, map_filter(
+    map_zip_with(neighbor_bounds, messages, (value, had, n) -> coalesce(had, 0L) + coalesce(n, 0L)),
+    (value, n) -> n > 0)) AS neighbor_bounds
+  FROM present WHERE WANTED
+), indexed AS (
+  SELECT *, if(messages IS NULL, coreness, least(coreness, aggregate(
+    sort_array(map_entries(neighbor_bounds), false), struct(0L AS seen, 0L AS h),
+    (so_far, e) -> struct(so_far.seen + e.value AS seen,
+                          greatest(so_far.h, least(e.key, so_far.seen + e.value)) AS h),
+    end -> end.h))) AS bound
+  FROM counted
+)
+SELECT <keys> id, bound AS coreness, if(bound < coreness, coreness, previous) AS previous, degree,
+       iterations_to_converge + int(bound < coreness) AS iterations_to_converge,
+       if(bound < coreness, bigint(ROUND), last_change) AS last_change,
+       neighbor_bounds, ROUND AS written
+FROM indexed
+"""
+
+
 def refine_bounds(
-    graph: PreparedGraph, state: DataFrame, round_no: int, only_touched: bool = False
+    graph: PreparedGraph, base: DataFrame, round_no: int, latest: DataFrame | None = None,
+    changes: DataFrame | None = None, merge: bool = True,
 ) -> DataFrame:
     """One round: every bound becomes ``min(bound, h-index of neighbors' bounds)``.
 
-    ``received_messages`` grows by the number of neighbors that changed in the
-    previous round; ``changed`` is true where the bound fell, and then
-    ``iterations_to_converge`` grows by one.
-
-    Each vertex's own state row travels in the same shuffle as the values it
-    hears (sorted after them), so one window pass both ranks the values and
-    carries the state: a round is three stages and one write.
-
-    A vertex none of whose neighbors changed in the previous round cannot
-    change: its neighbors' bounds are the ones its own bound already
-    reflects.  With ``only_touched``, which holds from the second round on,
-    values go only to vertices with a changed neighbor.
+    ``base`` holds all vertices and ``changes`` the rows written by the rounds since;
+    ``latest`` are those of the previous round, from which only vertices that changed send
+    their values.  With ``merge`` the result holds all vertices, a new base; without, only
+    the vertices with a changed neighbor, the next changes.
     """
-    keys = graph.keys
-    senders = state.where(F.col("degree") > 0).select(
-        *keys,
-        F.col("id").alias("src"),
-        F.col("coreness").alias("value"),
-        F.col("changed").alias("sender_changed"),
-        F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"),
-    )
-    # The persisted arcs are already dealt and sorted by the join's keys, so a
-    # merge join reads them in place and only the state is shuffled.
-    obs = graph.arcs.join(senders.hint("merge"), [*keys, "src", "salt"]).select(
-        *keys, F.col("dst").alias("id"), "value", "sender_changed", "heavy"
-    )
-    if only_touched:
-        touched = (
-            graph.arcs.join(
-                senders.where(F.col("sender_changed")).select(*keys, "src", "salt")
-                .hint("merge"),
-                [*keys, "src", "salt"],
-            )
-            .select(*keys, F.col("dst").alias("id"))
-            .distinct()
-        )
-        obs = obs.join(touched, [*keys, "id"], "left_semi")
-    # The carried state travels as one struct, null on value rows, so value
-    # rows stay narrow in the large shuffle.
-    carried_type = "struct<" + ",".join(f"{c}:{t}" for c, t in _CARRIED) + ">"
-    empty = [F.lit(None).cast(carried_type).alias("carried")]
-    light = obs.where(~F.col("heavy")) if graph.has_hubs else obs
-    parts = [
-        light.select(
-            *keys,
-            "id",
-            "value",
-            F.lit(1).cast("bigint").alias("n"),
-            F.col("sender_changed").cast("bigint").alias("heard"),
-            *empty,
-        )
-    ]
-    if graph.has_hubs:
-        # Hub receivers: count equal values map-side first (histogram form).
-        parts.append(
-            obs.where(F.col("heavy"))
-            .groupBy(*keys, "id", "value")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.count_if("sender_changed").cast("bigint").alias("heard"),
-            )
-            .select(*keys, "id", "value", "n", "heard", *empty)
-        )
-    parts.append(
-        state.select(
-            *keys,
-            "id",
-            F.lit(None).cast("bigint").alias("value"),
-            F.lit(0).cast("bigint").alias("n"),
-            F.lit(0).cast("bigint").alias("heard"),
-            F.struct(*[F.col(c) for c, _ in _CARRIED]).alias("carried"),
-        )
-    )
-    rows = parts[0]
-    for extra in parts[1:]:
-        rows = rows.unionByName(extra)
-    w = (
-        Window.partitionBy(*keys, "id")
-        .orderBy(F.col("value").desc_nulls_last())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    ranked = rows.withColumn("at_least", F.sum("n").over(w))
-    grouped = ranked.groupBy(*keys, "id").agg(
-        # ``least`` skips nulls, so the state row (null value) must not take part.
-        F.max(capped_h(F.col("value"), F.col("at_least"))).alias("h"),
-        F.sum("heard").alias("heard"),
-        F.max("carried").alias("carried"),
-    ).select(*keys, "id", "h", "heard", "carried.*")
-    # A vertex that heard nothing keeps its bound (it is 0 when it has no neighbor).
-    new_bound = F.when(F.col("h").isNull(), F.col("coreness")).otherwise(
-        F.least(F.col("coreness"), F.col("h"))
-    )
-    fell = new_bound < F.col("coreness")
-    return grouped.select(
-        *keys,
-        "id",
-        new_bound.cast("bigint").alias("coreness"),
-        (F.col("received_messages") + F.col("heard")).cast("bigint").alias("received_messages"),
-        "degree",
-        (F.col("iterations_to_converge") + F.when(fell, 1).otherwise(0)).cast("bigint")
-        .alias("iterations_to_converge"),
-        fell.alias("changed"),
-        "salts",
-        F.when(fell, F.lit(round_no)).otherwise(F.col("last_change")).cast("bigint")
-        .alias("last_change"),
+    statement = _ROUND.replace("ROUND", str(round_no))
+    statement = statement.replace("JOIN_KIND", "LEFT" if merge else "INNER")
+    statement = statement.replace("WANTED", "true" if merge else "messages IS NOT NULL")
+    return graph.sql(
+        statement, base=base, latest=base if latest is None else latest,
+        changes=base.where(F.lit(False)) if changes is None else changes,
     )
 
 
-_CARRIED = [
-    ("coreness", "bigint"),
-    ("received_messages", "bigint"),
-    ("degree", "bigint"),
-    ("iterations_to_converge", "bigint"),
-    ("salts", "int"),
-    ("last_change", "bigint"),
-]
+def with_received_messages(graph: PreparedGraph, state: DataFrame, rounds: int) -> DataFrame:
+    """Add ``received_messages``: estimates heard from neighbors in ``rounds`` rounds.
+
+    A vertex sends its bound before the first round and after each one that lowered it;
+    what the last round lowered is not sent any more.
+    """
+    return graph.sql(_RECEIVED.replace("ROUND", str(rounds)), state=state)
 
 
 @dataclass
@@ -284,9 +279,9 @@ class RoundStats:
 class CoreRun:
     """Outcome of a decomposition.
 
-    ``state`` keeps the internal columns (``changed``, ``last_change``);
-    ``result`` has the report columns.  ``rounds`` counts every round run,
-    including the final quiet one.
+    ``state`` also has the round of each vertex's ``last_change``; ``result`` has
+    the report columns.  ``rounds`` counts every round run, including the final
+    quiet one.
     """
 
     state: DataFrame
@@ -310,24 +305,88 @@ class CoreRun:
         )
 
 
-def _round_stats(state: DataFrame, round_no: int, messages: int) -> RoundStats:
-    row = state.agg(
-        F.count_if("changed").alias("c"),
-        F.coalesce(F.sum("coreness"), F.lit(0)).alias("b"),
-        F.coalesce(F.sum(F.when(F.col("changed"), F.col("degree"))), F.lit(0)).alias("d"),
-    ).collect()[0]
-    return RoundStats(round_no, int(row["c"]), messages, int(row["b"]), int(row["d"]))
+class _RoundStore:
+    """The state of a run: a base of all vertices, and the changes of the rounds since.
 
+    Every round is a Parquet folder.  Those in ``state_dir`` are kept; without one they lie
+    in the checkpoint folder until a new base replaces them.
+    """
 
-def _new_round_dir(state_dir: str, round_no: int) -> str:
-    # A fresh name per attempt: a folder half-written by a stopped run is left
-    # alone, and readers only take folders whose write committed.
-    return f"{state_dir.rstrip('/')}/round={round_no:06d}-{uuid.uuid4().hex[:8]}"
-
+    def __init__(self, graph: PreparedGraph, state_dir: str | None):
+        self.graph = graph
+        self.spark = graph.arcs.sparkSession
+        self.keep = state_dir is not None
+        self.root = (state_dir or storage.new_run_dir(self.spark, "core-rounds")).rstrip("/")
+        self.schema = initial_bounds(graph).schema
+        self.paths: list[str] = []  # the base, then the changes
+        self.laid_out: DataFrame | None = None
+        self.vertices = self.changed_rows = self.bound_sum = 0
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def add(self, frame: DataFrame, round_no: int, merged: bool) -> RoundStats:
+        """Write what a round gives, and count what it changed on the way."""
+        # A fresh name per attempt: a folder half-written by a stopped run is left
+        # alone, and readers only take folders whose write committed.
+        kind = "all" if merged else "changes"
+        path = f"{self.root}/round={round_no:06d}-{kind}-{uuid.uuid4().hex[:8]}"
+        counts = Observation()
+        frame.observe(counts, *_round_counts(round_no)).write.parquet(path)
+        return self._take(path, round_no, counts.get)
+
+    def load(self, path: str, round_no: int) -> RoundStats:
+        """Take a round that an earlier run wrote."""
+        return self._take(path, round_no, self._read(path).agg(*_round_counts(round_no)).collect()[0].asDict())
+
+    def _take(self, path: str, round_no: int, counts: dict) -> RoundStats:
+        counts = {name: counts.get(name) or 0 for name in ("rows", "changed", "degree", "fallen", "total")}
+        if "-all-" in path.rsplit("/", 1)[1]:
+            self.release()
+            self.paths = [path]
+            self.vertices, self.changed_rows, self.bound_sum = counts["rows"], 0, counts["total"]
+        else:
+            self.paths.append(path)
+            self.changed_rows += counts["rows"]
+            self.bound_sum -= counts["fallen"]
+        return RoundStats(round_no, counts["changed"], 0, self.bound_sum, counts["degree"])
+
+    def next_round(self, round_no: int, messages: int) -> tuple[DataFrame, bool]:
+        """The rows that a round with so many messages writes, and whether these are all vertices."""
+        merge = len(self.paths) > MERGE_AFTER or 2 * max(messages, self.changed_rows) >= self.vertices
+        if not merge and self.laid_out is None:
+            # Rounds that reach few vertices find them where they lie.
+            self.laid_out = self._read(self.paths[0]).repartition(
+                self.graph.partitions, *self.graph.keys, "id"
+            ).persist(StorageLevel.MEMORY_AND_DISK)
+        base = self._read(self.paths[0]) if self.laid_out is None else self.laid_out
+        changes = self._read(*self.paths[1:]) if self.paths[1:] else None
+        return refine_bounds(self.graph, base, round_no, self._read(self.paths[-1]), changes, merge), merge
+
+    def merged(self) -> DataFrame:
+        """Every vertex's present row."""
+        base = self._read(self.paths[0])
+        return self.graph.sql(_MERGED, base=base, changes=self._read(*self.paths[1:])) if self.paths[1:] else base
 
-def _write_round(state: DataFrame, path: str) -> DataFrame:
-    state.write.mode("errorifexists").parquet(path)
-    return state.sparkSession.read.schema(state.schema).parquet(path)
+    def release(self) -> None:
+        """Let go of the base and its changes, and delete them if they were for this run only."""
+        if self.laid_out is not None:
+            self.laid_out.unpersist()
+            self.laid_out = None
+        for path in [] if self.keep else self.paths:
+            storage.remove_own_dir(self.spark, path)
+        self.paths = []
+
+
+def _round_counts(round_no: int) -> list[Column]:
+    fell = F.col("last_change") == round_no
+    return [
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(fell).alias("changed"),
+        F.sum(F.when(fell, F.col("degree"))).alias("degree"),
+        F.sum(F.when(fell, F.col("previous") - F.col("coreness"))).alias("fallen"),
+        F.sum("coreness").alias("total"),
+    ]
 
 
 def _committed_rounds(spark: SparkSession, state_dir: str) -> dict[int, str]:
@@ -376,6 +435,7 @@ def core_numbers(
     keys: Sequence[str] = (),
     hub_threshold: int = DEFAULT_HUB_THRESHOLD,
     state_dir: str | None = None,
+    upper: DataFrame | None = None,
 ) -> CoreRun:
     """Decompose the simple undirected graph of ``edges`` into cores.
 
@@ -385,12 +445,15 @@ def core_numbers(
     graphs (``keys``) every graph runs until all are quiet; extra quiet rounds
     change nothing.
 
-    Every round is cut from its lineage with a reliable checkpoint in the
-    shared checkpoint folder, so a lost executor costs at most the current
-    round.  With ``state_dir`` every round is instead written there as
-    Parquet and kept, and a later call with the same input and folder
-    continues from the last completed round; a call after completion writes
-    nothing.
+    With ``upper`` (``*keys, id, bound``) bounds start at the smaller of degree and
+    the given value, which saves rounds.  It must not be below a vertex's coreness;
+    vertices without a row start at their degree.
+
+    Every round is written as Parquet to the shared checkpoint folder and
+    deleted once it is no longer needed, so a lost executor costs at most the
+    current round.  With ``state_dir`` the rounds are instead written there and
+    kept, and a later call with the same input and folder continues from the
+    last completed round; a call after completion writes nothing.
     The folder remembers its graph: another one raises, and so does a folder
     that has rounds but no such record.
     """
@@ -400,12 +463,7 @@ def core_numbers(
     keys = tuple(keys)
     storage.checkpoint_root(spark)
     graph = prepare_graph(edges, keys, hub_threshold)
-
-    def materialize(frame: DataFrame, round_no: int) -> DataFrame:
-        if state_dir is None:
-            return frame.checkpoint(eager=True)
-        return _write_round(frame, _new_round_dir(state_dir, round_no))
-
+    store = _RoundStore(graph, state_dir)
     try:
         done = _committed_rounds(spark, state_dir) if state_dir else {}
         if state_dir:
@@ -413,23 +471,26 @@ def core_numbers(
         if max_iterations is not None:
             done = {n: path for n, path in done.items() if n <= max_iterations}
         trace: list[RoundStats] = []
-        if not done:
-            state = materialize(initial_bounds(graph), 0)
-            start = 0
+        round_no = max(done, default=0)
+        if done:
+            first = max(n for n, path in done.items() if "-all-" in path.rsplit("/", 1)[1])
+            for n in range(first, round_no + 1):
+                last = store.load(done[n], n)
         else:
-            start = max(done)
-            # The arcs are laid out with the present threshold, so the salts are too.
-            state = spark.read.parquet(done[start]).withColumn("salts", _salts(hub_threshold))
-        prev = _round_stats(state, start, 0)
-        round_no = start
-        converged = start > 0 and prev.changed_vertices == 0
+            last = store.add(initial_bounds(graph, upper), 0, True)
+        converged = round_no > 0 and last.changed_vertices == 0
         while not converged and (max_iterations is None or round_no < max_iterations):
             round_no += 1
-            state = materialize(refine_bounds(graph, state, round_no, round_no > 1), round_no)
-            stats = _round_stats(state, round_no, prev.changed_degree)
+            refined, merged = store.next_round(round_no, last.changed_degree)
+            stats = store.add(refined, round_no, merged)
+            stats.messages = last.changed_degree
             trace.append(stats)
-            prev = stats
+            last = stats
             converged = stats.changed_vertices == 0
+        state = with_received_messages(
+            graph, store.merged().drop("neighbor_bounds"), round_no
+        ).checkpoint()
         return CoreRun(state, round_no, converged, keys, trace, state_dir or "")
     finally:
+        store.release()
         graph.release()

@@ -18,6 +18,7 @@ from coreshell.operators.cores import (
     initial_bounds,
     prepare_graph,
     refine_bounds,
+    with_received_messages,
 )
 from coreshell.plans import tables
 from coreshell.plans.oracle import FOLLOWS_EDGES, FRIENDSHIPS_EDGES, coreness_sql
@@ -139,15 +140,17 @@ def initial_bounds_friendships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Round-zero state of the friendship decomposition."""
     _, zero = _friendship_rounds(spark, data_dir)
     return zero.select(
-        "id", "coreness", "received_messages", "degree", "iterations_to_converge", "changed"
+        "id", "coreness", F.lit(0).cast("bigint").alias("received_messages"), "degree",
+        "iterations_to_converge", F.lit(True).alias("changed"),
     )
 
 
 def refine_bounds_one_round(spark: SparkSession, data_dir: str) -> DataFrame:
     """State after exactly one refinement round from the degree seed."""
     prepared, zero = _friendship_rounds(spark, data_dir)
-    return refine_bounds(prepared, zero, 1).select(
-        "id", "coreness", "received_messages", "degree", "iterations_to_converge", "changed"
+    return with_received_messages(prepared, refine_bounds(prepared, zero, 1), 1).select(
+        "id", "coreness", "received_messages", "degree", "iterations_to_converge",
+        (F.col("last_change") == 1).alias("changed"),
     )
 
 
@@ -162,9 +165,9 @@ def changed_neighbor_observations(spark: SparkSession, data_dir: str) -> DataFra
     """Round-two inbox: round-one bounds, only from neighbors whose bound fell."""
     prepared, zero = _friendship_rounds(spark, data_dir)
     one = refine_bounds(prepared, zero, 1).select(
-        "id", F.col("coreness").alias("value"), "changed"
+        "id", F.col("coreness").alias("value"), "last_change"
     )
-    return neighbors.neighbor_values(prepared.plain_arcs, one, where=F.col("changed"))
+    return neighbors.neighbor_values(prepared.plain_arcs, one, where=F.col("last_change") == 1)
 
 
 def neighbor_estimate_map(spark: SparkSession, data_dir: str) -> DataFrame:
