@@ -90,3 +90,24 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+class Steps:
+    """The state of an iteration, written as Parquet step by step.
+
+    Reading a step back gives Spark its true size, and a lost executor costs at most the
+    present step.  A step is deleted once the next one is written; the last one stays.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.root = new_run_dir(spark, name)
+        self.count = 0
+
+    def write(self, frame: DataFrame) -> DataFrame:
+        self.count += 1
+        path = f"{self.root}/step-{self.count}"
+        frame.write.parquet(path)
+        if self.count > 1:
+            remove_own_dir(self.spark, f"{self.root}/step-{self.count - 1}")
+        return self.spark.read.schema(frame.schema).parquet(path)
