@@ -36,13 +36,27 @@ def text_digests(docs: DataFrame) -> DataFrame:
 
 
 class DigestIndex:
-    """A table of known digests at ``path``, registered as ``table`` in the session's catalog."""
+    """A table of known digests in the folder ``path``, registered as ``table`` in the catalog.
+
+    The folder outlives the session: a later one, whose catalog does not know the table,
+    registers it from there, with the bucketing it was written with.
+    """
 
     def __init__(self, spark: SparkSession, table: str, path: str, buckets: int | None = None):
         self.spark = spark
         self.table = table
-        self.path = path
+        # The name of the inner folder tells in how many buckets the digests lie.
+        known = [name for name in storage.list_dirs(spark, path) if name.startswith("buckets-")]
+        if known:
+            buckets = int(known[0].removeprefix("buckets-"))
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.path = f"{path.rstrip('/')}/buckets-{self.buckets}"
+        if known and not self.exists() and storage.is_committed(spark, self.path):
+            columns = spark.read.parquet(self.path).schema.simpleString()[len("struct<"):-1].replace(":", " ")
+            spark.sql(
+                f"CREATE TABLE {table} ({columns}) USING parquet CLUSTERED BY (digest) SORTED BY (digest) "
+                f"INTO {self.buckets} BUCKETS LOCATION '{self.path}'"
+            )
 
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.table)

@@ -6,11 +6,11 @@ passage are *compact windows*: how far to both sides one shingle is the smallest
 There are about two per passage length, and two texts that share a passage have
 windows with the same smallest shingle there, under every hash function.  An
 interval join keeps the pairs of windows that can hold a common passage; pairs
-of documents that meet under enough hash functions are verified word by word.
+of documents that meet under any hash function are verified word by word.
 
-A window is paired with the first of its group and with the one whose following
+A window is paired with the first of its group and with those whose following
 words are nearest in order, not with all others, so a passage in a third of all
-documents costs one or two comparisons for each of them.
+documents costs a few comparisons for each of them.
 """
 
 from __future__ import annotations
@@ -19,21 +19,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coreshell.llm.jaccard_join import WORDS, scatter, shingle_sequence
-from coreshell.storage import cut_lineage
+from coreshell.storage import Steps, cut_lineage
 
 MIN_WORDS = 51
 SPAN = MIN_WORDS - WORDS + 1  # a passage in shingles
 HASHES = 4
-ENOUGH_HASHES = 2
+NEIGHBOURS = 2  # windows before it in its group that a window is compared with
 CONTEXT = 8  # shingles that follow the smallest one, by which a group is ordered
 SHINGLES_AT_ONCE = 1_000_000
 # A mismatch undoes three matches, so a passage is at least three quarters the same.
 MISMATCH = 3
 _PLACE_BITS = np.uint64(28)
+# A window in one number: following shingle, place, reach to both sides, hash function.
+_AHEAD, _PLACE, _LEFT, _RIGHT = 41, 14, 8, 2
 
 
 def compact_windows(shingles: np.ndarray, text: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
@@ -71,14 +73,13 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k in range(HASHES):
             place, left, right = compact_windows(joined, text, k)
             key = scatter(joined[place] ^ np.uint64(k)).view(np.int64)
-            ahead = joined[np.minimum(place + CONTEXT, len(joined) - 1)] >> np.uint64(33)
+            ahead = (joined[np.minimum(place + CONTEXT, len(joined) - 1)] >> np.uint64(42)).astype(np.int64)
             owner = text[place]
-            out.append((key, np.full(len(key), k), owner, place - begins[owner], left, right, ahead))
-        key, k, owner, place, left, right, ahead = map(np.concatenate, zip(*out))
-        ints = [pa.array(x.astype(np.int32)) for x in (k, place, left, right, ahead)]
+            window = ahead << _AHEAD | (place - begins[owner]) << _PLACE | left << _LEFT | right << _RIGHT | k
+            out.append((key, owner, window))
+        key, owner, window = map(np.concatenate, zip(*out))
         return pa.RecordBatch.from_arrays(
-            [pa.array(key), ids.take(pa.array(owner)), *ints],
-            names=["key", "doc_id", "k", "place", "left_reach", "right_reach", "ahead"],
+            [pa.array(key), ids.take(pa.array(owner)), pa.array(window)], names=["key", "doc_id", "window"]
         )
 
     for batch in batches:
@@ -120,6 +121,15 @@ def common_passages(a: np.ndarray, b: np.ndarray, anchors: list[tuple[int, int]]
     return [r for r in words if min(r[1] - r[0], r[3] - r[2]) >= MIN_WORDS]
 
 
+def run_starts(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
+    """Where runs of equal shingles start in two texts, taking each shingle's first place."""
+    _, at, there = np.intersect1d(a, b, return_indices=True)
+    order = np.argsort(at)
+    at, there = at[order], there[order]
+    new = (np.diff(at, prepend=-2) != 1) | (np.diff(there, prepend=-2) != 1)
+    return list(zip(at[new].tolist(), there[new].tolist()))
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, own = None, np.empty(0, np.uint64)
     for batch in batches:
@@ -128,8 +138,10 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, (text, other, anchors) in enumerate(zip(*columns)):
             if (text := text.as_py()) != known:
                 known, own = text, shingle_sequence(text)
-            pairs = [(x["at"], x["there"]) for x in anchors.as_py()]
-            for span in common_passages(own, shingle_sequence(other.as_py()), pairs):
+            theirs = shingle_sequence(other.as_py())
+            # Edited words cut a passage into runs, and the windows met in some of them only.
+            pairs = [(x["at"], x["there"]) for x in anchors.as_py()] + run_starts(own, theirs)
+            for span in common_passages(own, theirs, pairs):
                 source.append(row)
                 spans.append(span)
         taken = pa.array(source, pa.int64())
@@ -151,36 +163,37 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    group = Window.partitionBy("key")
-    in_order = group.orderBy("ahead", "doc_id", "place")
-    window = F.struct("doc_id", "place", "left_reach", "right_reach")
-    windows = docs.mapInArrow(
-        _windows, f"key bigint, doc_id {id_type}, k int, place int, left_reach int, "
-        "right_reach int, ahead int"
-    )
+    # Ordered by the following words first, so that near copies lie side by side.
+    in_order = Window.partitionBy("key").orderBy("window", "doc_id")
+    own = F.struct("doc_id", "window")
+    windows = docs.mapInArrow(_windows, f"key bigint, doc_id {id_type}, window bigint")
+    others = [F.lag(own, n).over(in_order) for n in range(1, NEIGHBOURS + 1)]
     met = (
-        windows.withColumn("before", F.lag(window).over(in_order))
-        .withColumn("lowest", F.first(window).over(in_order))
-        .where(F.col("before").isNotNull())
-        .select("k", window.alias("x"), F.explode(F.array_distinct(F.array("before", "lowest"))).alias("y"))
+        windows.select(own.alias("x"), F.array(F.first(own).over(in_order), *others).alias("others"))
+        .where(F.get("others", F.lit(1)).isNotNull())
+        .select("x", F.explode(F.array_distinct("others")).alias("y"))
         .where(F.col("x.doc_id") != F.col("y.doc_id"))
     )
+
+    def part(side: str, start: int, end: int) -> Column:
+        return F.shiftright(f"{side}.window", start).bitwiseAND(F.lit((1 << end - start) - 1))
+
     # Two windows can hold a common passage if it fits into what both reach.
-    fits = F.least("x.left_reach", "y.left_reach") + F.least("x.right_reach", "y.right_reach") + 1 >= SPAN
+    reach = [F.least(part("x", start, end), part("y", start, end)) for start, end in ((_LEFT, _PLACE), (_RIGHT, _LEFT))]
     swap = F.col("x.doc_id") > F.col("y.doc_id")
     lower, higher = F.when(swap, F.col("y")).otherwise(F.col("x")), F.when(swap, F.col("x")).otherwise(F.col("y"))
     pairs = (
-        met.where(fits).select("k", lower.alias("low"), higher.alias("high"))
+        met.where(reach[0] + reach[1] + 1 >= SPAN).select(lower.alias("low"), higher.alias("high"))
         .groupBy(F.col("low.doc_id").alias("a"), F.col("high.doc_id").alias("b"))
-        .agg(
-            F.collect_set(F.struct(F.col("low.place").alias("at"), F.col("high.place").alias("there")))
-            .alias("anchors"),
-            F.bit_or(F.expr("shiftleft(1, k)")).alias("hashes"),
-        )
-        .where(F.bit_count("hashes") >= ENOUGH_HASHES)
-        .drop("hashes").transform(cut_lineage)
+        .agg(F.collect_set(F.struct(
+            part("low", _PLACE, _AHEAD).alias("at"), part("high", _PLACE, _AHEAD).alias("there")
+        )).alias("anchors"))
+    )
+    pairs = Steps(docs.sparkSession, "passage-pairs").write(pairs)
+    # Written first, so that Spark knows how few ids these are before it reads the texts.
+    members = Steps(docs.sparkSession, "passage-members").write(
+        pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     )
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     texts = docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).transform(cut_lineage)
     shared = (
         pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
