@@ -7,8 +7,8 @@
   is a streaming aggregation in update mode.  No watermark is used because
   rows count however late they arrive.
 * :func:`start_core_numbers` appends each micro-batch's edges to a durable
-  edge folder and re-decomposes the accumulated graph, publishing the
-  coreness of every vertex after each batch.
+  edge folder and decomposes the accumulated graph, starting from what the
+  batch before it published, and publishes the coreness of every vertex.
 * :func:`start_line_ingest` parses edge-list lines, appends every distinct
   valid line once to an edge table and every distinct malformed line to a
   quarantine table; both are file sinks, which are exactly-once with their
@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from coreshell.operators.cores import core_numbers
+from coreshell.operators.graph import neighbor_counts
 from coreshell.sources import edge_text
 from coreshell.streaming import batch_table
 
@@ -122,7 +123,10 @@ def start_core_numbers(
             return
         batch_table.write_batch(batch.select("src", "dst"), edges_root, batch_id)
         edges = batch_table.read_batches(spark, edges_root, EDGES_SCHEMA, upto=batch_id)
-        result = core_numbers(edges).result.select("id", "coreness", "degree")
+        known = batch_table.latest_batch(spark, cores_root, CORES_SCHEMA)
+        result = core_numbers(edges, upper=bounds_after_growth(known, edges)).result.select(
+            "id", "coreness", "degree"
+        )
         batch_table.write_batch(result, cores_root, batch_id)
 
     writer = follows.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -130,6 +134,18 @@ def start_core_numbers(
     return writer.start()
 
 
+def bounds_after_growth(known: DataFrame, edges: DataFrame) -> DataFrame:
+    """Upper bounds of coreness, ``id`` and ``bound``, once a graph has grown to ``edges``.
+
+    ``known`` has the ``coreness`` and ``degree`` of the smaller graph's vertices.  Without
+    its new neighbors, each member of a new core has lost at most as many as any vertex
+    gained, so coreness has grown by no more than that.
+    """
+    grown = neighbor_counts(edges).select("id", F.col("degree").alias("now")).join(known, "id", "left")
+    most = grown.agg(F.max(F.col("now") - F.coalesce("degree", F.lit(0)))).collect()[0][0] or 0
+    return known.select("id", (F.col("coreness") + F.lit(most)).alias("bound"))
+
+
 def read_core_numbers(spark, out_root: str) -> DataFrame:
     """The coreness published after the latest completed micro-batch."""
     return batch_table.latest_batch(spark, f"{out_root.rstrip('/')}/cores", CORES_SCHEMA)

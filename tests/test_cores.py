@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from coreshell.operators import graph, neighbors, shells
+from coreshell import storage
+from coreshell.operators import cores, graph, neighbors, shells
 from coreshell.operators.cores import core_numbers
 
 MIN64, MAX64 = -(2**63), 2**63 - 1
@@ -227,3 +228,46 @@ def test_resume_with_another_graph_raises(spark, scratch):
     core_numbers(_clique_with_tail(spark), max_iterations=1, state_dir=scratch)
     with pytest.raises(ValueError, match="another graph"):
         core_numbers(spark.createDataFrame([(1, 2)], "src long, dst long"), state_dir=scratch)
+
+
+def test_known_bounds_give_the_same_coreness_in_no_more_rounds(spark):
+    rng = random.Random(8)
+    edges = [(rng.randrange(60), rng.randrange(60)) for _ in range(150)] + [(n, n + 1) for n in range(60, 90)]
+    smaller = spark.createDataFrame(edges[20:], "src long, dst long")
+    whole = core_numbers(spark.createDataFrame(edges, "src long, dst long"))
+    cold = core_numbers(smaller)
+    warm = core_numbers(smaller, upper=whole.result.select("id", F.col("coreness").alias("bound")))
+    assert warm.rounds < cold.rounds and warm.converged
+    assert {r.id: r.coreness for r in warm.result.collect()} == {r.id: r.coreness for r in cold.result.collect()}
+
+
+def test_late_rounds_write_only_what_they_reach(spark, scratch, monkeypatch):
+    monkeypatch.setattr(cores, "MERGE_AFTER", 4)
+    edges = _clique_with_tail(spark)
+    whole = core_numbers(edges)
+    kept = core_numbers(edges, state_dir=scratch)
+    assert sorted(map(tuple, kept.result.collect())) == sorted(map(tuple, whole.result.collect()))
+    rows = [
+        (name.split("-")[1], spark.read.parquet(f"{scratch}/{name}").count())
+        for name in storage.list_dirs(spark, scratch) if name.startswith("round=")
+    ]
+    vertices = whole.result.count()
+    assert all(n == vertices for kind, n in rows if kind == "all")
+    assert len([n for kind, n in rows if kind == "changes"]) > 4
+    assert all(n <= 4 for kind, n in rows if kind == "changes")
+
+
+def test_rounds_read_the_arcs_where_they_lie(spark):
+    graph_ = cores.prepare_graph(_clique_with_tail(spark))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        base = cores.refine_bounds(graph_, cores.initial_bounds(graph_), 1).checkpoint()
+        late = cores.refine_bounds(graph_, base, 2, merge=False)
+        plan = late._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+        graph_.release()
+    scan = next(n for n, line in enumerate(plan) if "InMemoryTableScan" in line and "dst" in line)
+    join = max(n for n in range(scan) if "SortMergeJoin" in plan[n])
+    assert not any("Exchange" in line or "Sort " in line for line in plan[join + 1:scan])

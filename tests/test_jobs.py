@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from coreshell import storage
+from coreshell.operators import report
 from coreshell.operators.cores import core_numbers
 from coreshell.plans import jobs
 
@@ -101,3 +103,20 @@ def test_resume_continues_from_the_last_round(spark, scratch):
     assert storage.list_dirs(spark, state_dir) == kept
     assert sorted(map(tuple, finished.result.collect())) == whole
     assert finished.rounds == resumed.rounds
+
+
+def test_a_report_of_several_files_is_in_order(spark, scratch):
+    rows = [(n, n * 7919 % 50, 0, 1, 1) for n in range(2000)]
+    result = spark.createDataFrame(
+        rows, "id long, coreness long, received_messages long, degree long, iterations_to_converge long"
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lines = report.format_report(report.sort_by_coreness(result))
+        path = report.write_report(lines, f"{scratch}/report")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    parts = [open(part).read().splitlines() for part in sorted(glob.glob(f"{path}/part-*"))]
+    assert len([part for part in parts if part]) >= 3
+    written = [tuple(map(int, re.findall(r"\d+", line)[:2])) for part in parts for line in part]
+    assert written == [(n, core) for core, n in sorted((core, n) for n, core, *_ in rows)]
