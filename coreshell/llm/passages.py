@@ -15,6 +15,7 @@ documents costs a few comparisons for each of them.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,8 +28,8 @@ from coreshell.storage import Steps, cut_lineage
 
 MIN_WORDS = 51
 SPAN = MIN_WORDS - WORDS + 1  # a passage in shingles
-HASHES = 4
-NEIGHBOURS = 2  # windows before it in its group that a window is compared with
+HASHES = 2
+NEIGHBOURS = 1  # windows before it in its group that a window is compared with
 CONTEXT = 8  # shingles that follow the smallest one, by which a group is ordered
 SHINGLES_AT_ONCE = 1_000_000
 # A mismatch undoes three matches, so a passage is at least three quarters the same.
@@ -130,6 +131,13 @@ def run_starts(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int]]:
     return list(zip(at[new].tolist(), there[new].tolist()))
 
 
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts compressed one by one, as every pair carries two of them."""
+    for batch in batches:
+        packed = [zlib.compress(text.as_py().encode()) for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(packed, pa.binary())], names=["doc_id", "text"])
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known, own = None, np.empty(0, np.uint64)
     for batch in batches:
@@ -137,8 +145,8 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch.column(name) for name in ("text", "other", "anchors"))
         for row, (text, other, anchors) in enumerate(zip(*columns)):
             if (text := text.as_py()) != known:
-                known, own = text, shingle_sequence(text)
-            theirs = shingle_sequence(other.as_py())
+                known, own = text, shingle_sequence(zlib.decompress(text).decode())
+            theirs = shingle_sequence(zlib.decompress(other.as_py()).decode())
             # Edited words cut a passage into runs, and the windows met in some of them only.
             pairs = [(x["at"], x["there"]) for x in anchors.as_py()] + run_starts(own, theirs)
             for span in common_passages(own, theirs, pairs):
@@ -194,7 +202,9 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     members = Steps(docs.sparkSession, "passage-members").write(
         pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     )
-    texts = docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).transform(cut_lineage)
+    texts = docs.join(members, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
+        _packed, f"doc_id {id_type}, text binary"
+    ).transform(cut_lineage)
     shared = (
         pairs.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b")
         .join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
