@@ -27,9 +27,6 @@ A source vertex of degree ``d`` above ``hub_threshold`` spreads its arcs over
 ``ceil(d / hub_threshold)`` salts, so no join group is larger than the
 threshold however skewed the graph is.  Every round is written as Parquet to
 shared storage, so a lost executor costs only the current round.
-
-A round is one SQL statement: with hundreds of short rounds, building the same
-plan from many DataFrame calls took longer than running it.
 """
 
 from __future__ import annotations
@@ -68,14 +65,15 @@ class PreparedGraph:
     def release(self) -> None:
         self.arcs.unpersist()
 
-    def sql(self, statement: str, **tables: DataFrame) -> DataFrame:
-        """Run ``statement`` over ``tables``, with the graph's key columns put in."""
-        keys = "".join(f"`{k}`, " for k in self.keys)
-        # A vertex meets its arcs once per salt.
+    def senders(self, rows: DataFrame, *values: str) -> DataFrame:
+        """``rows`` of vertices as they meet their arcs: once per salt of the vertex."""
         salts = f"explode(sequence(0, int(ceil(degree / {self.hub_threshold})) - 1)) AS salt"
-        for name, text in (("keys", keys), ("salts", salts), ("row", ", ".join(_ROW))):
-            statement = statement.replace(f"<{name}>", text)
-        return self.arcs.sparkSession.sql(statement, arcs=self.arcs, **tables)
+        return rows.where("degree > 0").selectExpr(*self.names, "id AS src", *values, salts)
+
+    @property
+    def names(self) -> list[str]:
+        """The key columns, quoted for SQL expressions."""
+        return [f"`{key}`" for key in self.keys]
 
 
 def prepare_graph(
@@ -162,78 +160,24 @@ def initial_bounds(graph: PreparedGraph, upper: DataFrame | None = None) -> Data
 
 _ROW = ["coreness", "previous", "degree", "iterations_to_converge", "last_change", "neighbor_bounds"]
 
-# Every vertex's latest row.
-_MERGED = """
-SELECT <keys> id, row.* FROM (
-  SELECT <keys> id, coalesce(latest.row, old.row) AS row
-  FROM (SELECT <keys> id, struct(<row>) AS row FROM {base}) old
-  LEFT JOIN (
-    SELECT <keys> id, max_by(struct(<row>), written) AS row FROM {changes} GROUP BY <keys> id
-  ) latest USING (<keys> id)
-)
-"""
+_PACKED = f"struct({', '.join(_ROW)})"
+
+# A message takes a neighbor's previous value away and adds the present one.
+_MOVES = "inline(array(struct(previous AS value, -1L AS n), struct(coreness AS value, 1L AS n)))"
 
-# How often each vertex hears an estimate: all that its neighbors sent by the last round.
-_RECEIVED = """
-SELECT <keys> id, state.* EXCEPT (<keys> id), coalesce(received_messages, 0L) AS received_messages
-FROM {state} state LEFT JOIN (
-  SELECT <keys> dst AS id, sum(sent) AS received_messages
-  FROM {arcs} JOIN (
-    SELECT <keys> id AS src, <salts>, iterations_to_converge - int(last_change = ROUND) AS sent
-    FROM {state} WHERE degree > 0
-  ) USING (<keys> src, salt)
-  GROUP BY <keys> dst
-) USING (<keys> id)
+_CORRECTED = """
+if(messages IS NULL, row.neighbor_bounds, map_filter(
+  map_zip_with(row.neighbor_bounds, messages, (value, had, n) -> coalesce(had, 0L) + coalesce(n, 0L)),
+  (value, n) -> n > 0)) AS neighbor_bounds
 """
 
-# Messages correct the receivers' counts of neighbor bounds, and the h-index of the counts,
-# the largest i with at least i values of i or more, is the new bound.
-_ROUND = """
-WITH messages AS (
-  SELECT <keys> id, value, sum(n) AS n
-  FROM (
-    SELECT <keys> dst AS id, inline(array(
-      struct(previous AS value, -1L AS n), struct(coreness AS value, 1L AS n)))
-    FROM {arcs} JOIN (
-      SELECT <keys> id AS src, <salts>, previous, coreness
-      FROM {latest} WHERE last_change = ROUND - 1 AND degree > 0
-    ) USING (<keys> src, salt)
-  )
-  WHERE value IS NOT NULL
-  GROUP BY <keys> id, value
-), heard AS (
-  SELECT <keys> id, map_from_entries(collect_list(message)) AS messages, max_by(row, written) AS row
-  FROM (
-    SELECT <keys> id, struct(value, n) AS message, NULL AS row, NULL AS written FROM messages
-    UNION ALL
-    SELECT <keys> id, NULL, struct(<row>), written FROM {changes}
-  )
-  GROUP BY <keys> id
-), present AS (
-  SELECT <keys> id, if(size(messages) > 0, messages, NULL) AS messages, row.*
-  FROM (
-    SELECT <keys> id, messages, coalesce(heard.row, old.row) AS row
-    FROM (SELECT <keys> id, struct(<row>) AS row FROM {base}) old
-    JOIN_KIND JOIN heard USING (<keys> id)
-  )
-), counted AS (
-  SELECT * EXCEPT (neighbor_bounds), if(messages IS NULL, neighbor_bounds, map_filter(
-    map_zip_with(neighbor_bounds, messages, (value, had, n) -> coalesce(had, 0L) + coalesce(n, 0L)),
-    (value, n) -> n > 0)) AS neighbor_bounds
-  FROM present WHERE WANTED
-), indexed AS (
-  SELECT *, if(messages IS NULL, coreness, least(coreness, aggregate(
-    sort_array(map_entries(neighbor_bounds), false), struct(0L AS seen, 0L AS h),
-    (so_far, e) -> struct(so_far.seen + e.value AS seen,
-                          greatest(so_far.h, least(e.key, so_far.seen + e.value)) AS h),
-    end -> end.h))) AS bound
-  FROM counted
-)
-SELECT <keys> id, bound AS coreness, if(bound < coreness, coreness, previous) AS previous, degree,
-       iterations_to_converge + int(bound < coreness) AS iterations_to_converge,
-       if(bound < coreness, bigint(ROUND), last_change) AS last_change,
-       neighbor_bounds, ROUND AS written
-FROM indexed
+# The h-index of the counts: the largest i with at least i values of i or more.
+_BOUND = """
+if(messages IS NULL, row.coreness, least(row.coreness, aggregate(
+  sort_array(map_entries(neighbor_bounds), false), struct(0L AS seen, 0L AS h),
+  (so_far, e) -> struct(so_far.seen + e.value AS seen,
+                        greatest(so_far.h, least(e.key, so_far.seen + e.value)) AS h),
+  end -> end.h))) AS bound
 """
 
 
@@ -248,12 +192,35 @@ def refine_bounds(
     their values.  With ``merge`` the result holds all vertices, a new base; without, only
     the vertices with a changed neighbor, the next changes.
     """
-    statement = _ROUND.replace("ROUND", str(round_no))
-    statement = statement.replace("JOIN_KIND", "LEFT" if merge else "INNER")
-    statement = statement.replace("WANTED", "true" if merge else "messages IS NOT NULL")
-    return graph.sql(
-        statement, base=base, latest=base if latest is None else latest,
-        changes=base.where(F.lit(False)) if changes is None else changes,
+    names, ids = graph.names, [*graph.keys, "id"]
+    changed = (base if latest is None else latest).where(f"last_change = {round_no - 1}")
+    heard = (
+        graph.arcs.join(graph.senders(changed, "previous", "coreness"), [*graph.keys, "src", "salt"])
+        .selectExpr(*names, "dst AS id", _MOVES)
+        .where("value IS NOT NULL")
+        .groupBy(*ids, "value").agg(F.sum("n").alias("n"))
+        .selectExpr(*names, "id", "struct(value, n) AS message")
+    )
+    last_row = []
+    if changes is not None:
+        rows = changes.selectExpr(*names, "id", f"{_PACKED} AS row", "written")
+        heard, last_row = heard.unionByName(rows, allowMissingColumns=True), [F.max_by("row", "written").alias("row")]
+    heard = heard.groupBy(*ids).agg(F.map_from_entries(F.collect_list("message")).alias("messages"), *last_row)
+    if not merge:
+        heard = heard.where("size(messages) > 0")
+    return (
+        base.selectExpr(*names, "id", f"{_PACKED} AS old")
+        .join(heard, ids, "left" if merge else "inner")
+        .selectExpr(*names, "id", "if(size(messages) > 0, messages, NULL) AS messages",
+                    f"{'coalesce(row, old)' if last_row else 'old'} AS row")
+        .selectExpr(*names, "id", "messages", "row", _CORRECTED)
+        .selectExpr(*names, "id", "row", "neighbor_bounds", _BOUND)
+        .selectExpr(
+            *names, "id", "bound AS coreness", "if(bound < row.coreness, row.coreness, row.previous) AS previous",
+            "row.degree", "row.iterations_to_converge + int(bound < row.coreness) AS iterations_to_converge",
+            f"if(bound < row.coreness, {round_no}L, row.last_change) AS last_change",
+            "neighbor_bounds", f"{round_no} AS written",
+        )
     )
 
 
@@ -263,7 +230,15 @@ def with_received_messages(graph: PreparedGraph, state: DataFrame, rounds: int)
     A vertex sends its bound before the first round and after each one that lowered it;
     what the last round lowered is not sent any more.
     """
-    return graph.sql(_RECEIVED.replace("ROUND", str(rounds)), state=state)
+    ids = [*graph.keys, "id"]
+    sent = f"iterations_to_converge - int(last_change = {rounds}) AS sent"
+    received = (
+        graph.arcs.join(graph.senders(state, sent), [*graph.keys, "src", "salt"])
+        .groupBy(*graph.keys, F.col("dst").alias("id")).agg(F.sum("sent").alias("received_messages"))
+    )
+    return state.join(received, ids, "left").withColumn(
+        "received_messages", F.coalesce("received_messages", F.lit(0)).cast("bigint")
+    )
 
 
 @dataclass
@@ -366,7 +341,16 @@ class _RoundStore:
     def merged(self) -> DataFrame:
         """Every vertex's present row."""
         base = self._read(self.paths[0])
-        return self.graph.sql(_MERGED, base=base, changes=self._read(*self.paths[1:])) if self.paths[1:] else base
+        if not self.paths[1:]:
+            return base
+        names, ids = self.graph.names, [*self.graph.keys, "id"]
+        latest = self._read(*self.paths[1:]).selectExpr(*names, "id", f"{_PACKED} AS row", "written").groupBy(
+            *ids
+        ).agg(F.max_by("row", "written").alias("row"))
+        return (
+            base.selectExpr(*names, "id", f"{_PACKED} AS old").join(latest, ids, "left")
+            .selectExpr(*names, "id", "coalesce(row, old) AS row").selectExpr(*names, "id", "row.*")
+        )
 
     def release(self) -> None:
         """Let go of the base and its changes, and delete them if they were for this run only."""

@@ -253,8 +253,8 @@ def test_late_rounds_write_only_what_they_reach(spark, scratch, monkeypatch):
     ]
     vertices = whole.result.count()
     assert all(n == vertices for kind, n in rows if kind == "all")
-    assert len([n for kind, n in rows if kind == "changes"]) > 4
-    assert all(n <= 4 for kind, n in rows if kind == "changes")
+    # From some round on, only the end of the tail still changes.
+    assert [n for kind, n in rows if kind == "changes"][-8:] == [2] * 8
 
 
 def test_rounds_read_the_arcs_where_they_lie(spark):
