@@ -7,8 +7,11 @@ so the flow repeats as little as it can and spreads repetition evenly.  Only
 sums per membership pattern reach the driver, where the flow is solved: their
 number is that of the combinations of sources in use, not of documents.  Each
 supply then gives what the flow takes: all its documents as often as whole
-passes fit, and once more the first documents of a seeded order, found by
-comparing with one threshold per supply.
+passes fit, and once more some of them.  The few documents that hold a large
+part of their supply are chosen first, so that the others can fill what is left:
+these come in a seeded order, up to one threshold per supply.
+
+Rows that repeat a document are used equally often, and each counts.
 """
 
 from __future__ import annotations
@@ -25,8 +28,11 @@ from coreshell.storage import cut_lineage
 Pattern = tuple[str | None, ...]
 # The seeded order of 63 bits has 2**16 parts; one part of each supply is ordered row by row.
 PART_SHIFT = 47
-# Documents on either side of the threshold among which the best fit is sought.
-NEAR_CUT = 16
+# A document with more than one part in so many of its supply's words is chosen by itself, so
+# there are fewer of them in a supply, and the others miss an amount by half of that at most.
+LARGE_PART = 512
+# Sums of large documents are compared to one part in 2**18.
+SUM_BITS = 18
 
 
 def code_point_order(sources) -> list[str | None]:
@@ -116,16 +122,20 @@ def route_words(
     return {k: n for k, n in flow.items() if n}
 
 
-def closest_subset(sizes: list[int], goal: int) -> set[int]:
-    """Positions whose sizes add up to as near ``goal`` as any subset does."""
+def best_subset(sizes: list[int], goal: int, low: int, high: int) -> set[int]:
+    """Positions whose sizes add up to ``low`` to ``high``, and there as near ``goal`` as any do.
+
+    If no subset lies between the limits, the one nearest to them is taken.
+    """
     reached = [1]  # bit n of entry k is set if the first k sizes can add up to n
     for size in sizes:
         reached.append(reached[-1] | reached[-1] << size)
-    below = reached[-1] & ((1 << (goal + 1)) - 1)
-    total = below.bit_length() - 1
-    if above := reached[-1] >> (goal + 1):
-        next_up = goal + (above & -above).bit_length()
-        total = min(total, next_up, key=lambda n: abs(n - goal))
+    near = set()
+    for n in (low, goal, high):
+        near.add((reached[-1] & ((1 << (n + 1)) - 1)).bit_length() - 1)
+        if above := reached[-1] >> (n + 1):
+            near.add(n + (above & -above).bit_length())
+    total = min(near, key=lambda n: (max(low - n, n - high, 0), abs(n - goal), n))
     chosen = set()
     for k in range(len(sizes), 0, -1):
         if not reached[k - 1] >> total & 1:
@@ -134,78 +144,84 @@ def closest_subset(sizes: list[int], goal: int) -> set[int]:
     return chosen
 
 
+def choose_large(sizes: list[int], words: int, rest: int) -> set[int]:
+    """Which large documents join a pass of ``rest`` of a supply's ``words``.
+
+    They give about their share of it, and leave an amount that the other documents can fill.
+    """
+    large = sum(sizes)
+    unit = (large >> SUM_BITS) + 1
+    return best_subset(
+        [round(n / unit) for n in sizes], large * rest // words // unit,
+        max(0, rest - (words - large)) // unit, rest // unit,
+    )
+
+
 def select_documents(sized: DataFrame, amounts: dict[Pattern, int], seed: int = 0) -> DataFrame:
     """Choose how often each document is used so that supplies give ``amounts`` words.
 
-    ``sized`` holds ``doc_id``, ``size`` and ``sources``; returns it with
-    ``copies``.  Each supply's last, partial pass takes the documents up to a
-    threshold of a seeded order; of the few documents around the threshold it
-    takes those that fit the amount best.  Reruns choose the same documents.
+    ``sized`` holds ``doc_id``, ``size`` and ``sources``; returns these with
+    ``copies``.  Reruns choose the same documents.  What is broadcast has a row
+    per supply, or per large document, and was made on the driver.
     """
     spark = sized.sparkSession
-    hashed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1).alias("hash")
-    rows = sized.withColumn("rank", F.struct(hashed, "doc_id")).withColumn(
-        "part", F.shiftright(F.col("rank.hash"), PART_SHIFT)
-    )
-    totals = rows.groupBy("sources").agg(F.sum("size").alias("words")).collect()
-    plan = [
-        (r["sources"], *divmod(amounts.get(tuple(r["sources"]), 0), r["words"]))
-        for r in totals if r["words"]
-    ]
     source_type = sized.schema["sources"].dataType.simpleString()
-    plans = spark.createDataFrame(plan, f"sources {source_type}, passes bigint, rest bigint")
-    parts = rows.groupBy("sources", "part").agg(F.sum("size").alias("words"))
-    before = F.sum("words").over(Window.partitionBy("sources").orderBy("part")) - F.col("words")
-    # The part in which the last pass ends, one per supply.
-    last = parts.withColumn("before", before).join(plans, "sources").where(
-        (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words"))
-    ).select("sources", "part", "before", "rest")
-    so_far = Window.partitionBy("sources").orderBy("rank").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+
+    def known(rows: list[tuple], columns: str) -> DataFrame:
+        return F.broadcast(spark.createDataFrame(rows, f"sources {source_type}, {columns}"))
+
+    totals = {
+        tuple(r["sources"]): r["words"]
+        for r in sized.groupBy("sources").agg(F.sum("size").alias("words")).collect() if r["words"]
+    }
+    passes = {p: divmod(amounts.get(p, 0), words) for p, words in totals.items()}
+    rows = sized.select(
+        "doc_id", "size", "sources", F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1).alias("hash")
+    ).join(known([(list(p), n) for p, n in totals.items()], "words bigint"), "sources", "left").withColumn(
+        "large", F.coalesce(F.col("size") * LARGE_PART > F.col("words"), F.lit(False))
     )
-    reached = F.col("before") + F.sum("size").over(so_far)
-    inside = rows.join(last, ["sources", "part"]).withColumn("reached", reached)
-    within = inside.where(F.col("reached") <= F.col("rest")).groupBy("sources").agg(
-        F.max("rank").alias("through"), F.max("reached").alias("reached")
+    large: dict[Pattern, list] = {p: [] for p in totals}
+    for r in rows.where("large").groupBy("sources", "hash").agg(F.sum("size").alias("size")).collect():
+        large[tuple(r["sources"])].append((r["hash"], r["size"]))
+    chosen, left = [], {}
+    for pattern, (_, rest) in passes.items():
+        documents = sorted(large[pattern])
+        taken = choose_large([n for _, n in documents], totals[pattern], rest)
+        chosen += [(list(pattern), documents[k][0], True) for k in taken]
+        left[pattern] = rest - sum(documents[k][1] for k in taken)
+
+    # Of the others, those up to a threshold of the seeded order: first its part, then its row.
+    others = rows.where(~F.col("large") & (F.col("size") > 0)).withColumn(
+        "part", F.shiftright("hash", PART_SHIFT)
+    )
+    before = F.sum("words").over(Window.partitionBy("sources").orderBy("part")) - F.col("words")
+    last = others.groupBy("sources", "part").agg(F.sum("size").alias("words")).withColumn("before", before).join(
+        known([(list(p), n) for p, n in left.items()], "rest bigint"), "sources"
+    ).where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words"))).select(
+        "sources", "part", (F.col("rest") - F.col("before")).alias("rest")
+    ).collect()
+    so_far = F.sum("size").over(
+        Window.partitionBy("sources").orderBy("hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    cut = last.join(within, "sources", "left").select(
-        "sources", F.col("part").alias("last_part"), "through",
-        (F.col("rest") - F.coalesce("reached", "before")).alias("gap"),
-    ).transform(cut_lineage)
-    taken = (F.col("part") < F.col("last_part")) | F.coalesce(
-        F.col("rank") <= F.col("through"), F.lit(False)
+    inside = others.join(known([tuple(r) for r in last], "part bigint, rest bigint"), ["sources", "part"])
+    # A document is in if at least half of it fits.
+    within = inside.withColumn("so_far", so_far).where(
+        2 * F.col("so_far") - F.col("size") <= 2 * F.col("rest")
+    ).groupBy("sources").agg(F.max("hash").alias("through")).collect()
+    # Without a last part all documents are in, or none if nothing is left to fill.
+    through = {p: (1 << 63) - 1 if n > 0 else -1 for p, n in left.items()}
+    through |= {tuple(r["sources"]): (r["part"] << PART_SHIFT) - 1 for r in last}
+    through |= {tuple(r["sources"]): r["through"] for r in within}
+
+    plans = known([(list(p), passes[p][0], through[p]) for p in totals], "passes bigint, through bigint")
+    once_more = F.when(F.col("large"), F.coalesce("chosen", F.lit(False))).otherwise(
+        F.col("hash") <= F.col("through")
     )
-    sides = rows.where(F.col("size") > 0).join(cut, "sources").withColumn("taken", taken)
-    near = [
-        sides.where(side).withColumn("nth", F.row_number().over(
-            Window.partitionBy("sources").orderBy(order)
-        )).where(F.col("nth") <= NEAR_CUT)
-        for side, order in ((F.col("taken"), F.desc("rank")), (~F.col("taken"), F.asc("rank")))
-    ]
-    around: dict[Pattern, list] = {}
-    for row in near[0].unionByName(near[1]).collect():
-        around.setdefault(tuple(row["sources"]), []).append(row)
-    changes = []
-    for pattern, group in around.items():
-        group.sort(key=lambda r: r["rank"]["hash"])
-        goal = group[0]["gap"] + sum(r["size"] for r in group if r["taken"])
-        chosen = closest_subset([r["size"] for r in group], goal)
-        changes += [
-            (list(pattern), r["doc_id"], k in chosen) for k, r in enumerate(group)
-            if r["taken"] != (k in chosen)
-        ]
-    id_type = sized.schema["doc_id"].dataType.simpleString()
-    changed = spark.createDataFrame(
-        changes, f"sources {source_type}, doc_id {id_type}, instead boolean"
-    ).dropDuplicates(["sources", "doc_id"])
-    once_more = F.coalesce("instead", taken, F.lit(False)).cast("bigint")
-    return (
-        rows.join(plans.join(cut, "sources", "left"), "sources", "left")
-        .join(changed, ["sources", "doc_id"], "left")
-        .select(
-            *[rows[c] for c in sized.columns],
-            F.when(F.col("size") > 0, F.col("passes") + once_more).otherwise(0).alias("copies"),
-        )
+    return rows.join(plans, "sources", "left").join(
+        known(chosen, "hash bigint, chosen boolean"), ["sources", "hash"], "left"
+    ).select(
+        "doc_id", "size", "sources",
+        F.when(F.col("size") > 0, F.col("passes") + once_more.cast("bigint")).otherwise(0).alias("copies"),
     )
 
 
@@ -246,7 +262,7 @@ def mix_documents(
         [(list(p), sum(sizes[s] for s in p), float(sum(targets[s] for s in p))) for p in supplies],
         f"sources {source_type}, source_size bigint, target double",
     )
-    return select_documents(sized, amounts, seed).join(goals, "sources")
+    return select_documents(sized, amounts, seed).join(F.broadcast(goals), "sources")
 
 
 def mixed_rows(docs: DataFrame, **options) -> DataFrame:
