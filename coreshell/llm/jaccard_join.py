@@ -366,4 +366,5 @@ def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
         )
     groups = near_duplicate_groups(docs.select(row_id.alias("doc_id"), "text"))
     kept = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("row_id"))
-    return docs.withColumn("row_id", row_id).join(kept.distinct(), "row_id", "left_semi").select(*docs.columns)
+    rows = docs.select(row_id.alias("row_id"), F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+    return rows.join(kept.distinct(), "row_id", "left_semi").select("row.*")

@@ -18,6 +18,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -33,6 +34,8 @@ GROUP_PIECES = 4_000
 # The local search gives up when this many of the emptiest sequences resist in a row.
 PATIENCE = 4
 END_ID = 0
+# From this many white-space characters in a row on, a text goes to the more patient tokenizer.
+LONG_RUN = 400_000
 
 # How a byte-level BPE splits text before merging: English contractions, then
 # letters, digits and other marks with the blank before them, then white space.
@@ -61,6 +64,22 @@ def byte_level_bpe(path: str):
     )
 
 
+class ByteLevelTokenizer:
+    """Ids of texts, also of those whose white space is too long a run for the faster tokenizer."""
+
+    def __init__(self, path: str):
+        self.path, self.fast, self.patient = path, byte_level_bpe(path), None
+
+    def ids(self, text: str) -> list[int]:
+        if len(text) < LONG_RUN or not re.search(rf"\s{{{LONG_RUN}}}", text):
+            return self.fast.encode(text, allowed_special="all")
+        if self.patient is None:
+            from tokenizers import Tokenizer
+
+            self.patient = Tokenizer.from_file(os.path.splitext(self.path)[0] + ".json")
+        return self.patient.encode(text, add_special_tokens=False).ids
+
+
 def tokenize_pieces(
     docs: DataFrame, tokenizer: str | None = None, max_tokens: int = MAX_TOKENS,
     keep_ids: bool = False,
@@ -78,12 +97,12 @@ def tokenize_pieces(
               ("ids_crc32", pa.int64())] + [("ids", pa.list_(pa.int32()))] * keep_ids
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = byte_level_bpe(path)
+        tokenizer = ByteLevelTokenizer(path)
         for batch in batches:
             rows: list[tuple] = []
             source: list[int] = []
             for at, text in enumerate(batch.column(1)):
-                ids = np.array([*tokens.encode(text.as_py() or "", allowed_special="all"), END_ID], dtype="<u4")
+                ids = np.array([*tokenizer.ids(text.as_py() or ""), END_ID], dtype="<u4")
                 first = (len(ids) - 1) % max_tokens + 1
                 starts = [0, *range(first, len(ids), max_tokens)]
                 for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)])):

@@ -274,7 +274,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that neither the base rule nor the learned list rejects."""
-    judged = text_statistics(docs).where(~base_failed())
-    learned = learn_decision_list(with_bad_label(judged, labels))
+    known = labels.where(F.col("quality").isNotNull()).select("doc_id")
+    judged = text_statistics(docs.join(known, "doc_id", "left_semi")).checkpoint()
+    learned = learn_decision_list(with_bad_label(judged.where(~base_failed()), labels))
     rows = text_statistics(docs, F.struct(*[docs[c] for c in docs.columns]))
     return rows.where(~base_failed() & learned.rejecting_rule().isNull()).select("carried.*")

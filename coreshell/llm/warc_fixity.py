@@ -8,14 +8,15 @@ the records of damaged ranges.  A range holds a bounded number of bytes, so no
 group grows with the archive.
 
 A replica is a table of ``file``, ``offset`` and ``record``, the record's text.  A null
-record counts as an empty one; rows that repeat are hashed as often as they occur.
+record counts as an empty one, and a null file or offset as a value of its own.  Records
+that repeat count as often as they occur, so losing one of two equal records is damage.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RANGE_BYTES = 1 << 18
@@ -42,28 +43,36 @@ class FixityTree:
     levels: list[DataFrame]
 
 
+def record_hash(record: Column) -> Column:
+    return F.sha2(F.coalesce(record, F.lit("")), 256)
+
+
 def record_hashes(replica: DataFrame) -> DataFrame:
-    record = F.coalesce(F.col("record"), F.lit(""))
-    return replica.select(
-        "file", "offset", F.octet_length(record).alias("length"), F.sha2(record, 256).alias("hash")
-    )
+    """``file``, ``offset`` and ``hash`` of every record, computed where it is read."""
+    return replica.select("file", "offset", record_hash(F.col("record")).alias("hash"))
+
 
+def _counted(hashes: DataFrame) -> DataFrame:
+    """Equal records of one place as one row.  A struct makes a null file equal to itself in joins."""
+    return hashes.groupBy(F.struct("file").alias("file"), "offset", "hash").agg(
+        F.count(F.lit(1)).alias("copies")
+    ).withColumn("node", F.coalesce(F.floor(F.col("offset") / RANGE_BYTES), F.lit(-1).cast("bigint")))
 
-def _parents(nodes: DataFrame, node: Column, at: str) -> DataFrame:
-    """One node for the children with the same ``node`` number, hashed in the order of ``at``."""
-    children = F.array_sort(F.collect_list(F.struct(at, "hash")))
-    joined = F.transform(children, lambda x: F.concat_ws(":", x[at].cast("string"), x["hash"]))
+
+def _parents(nodes: DataFrame, node: Column, *parts: str) -> DataFrame:
+    """One node for the children with the same ``node`` number, hashed with their ``parts`` in order."""
+    children = F.array_sort(F.collect_list(F.struct(*parts)))
+    joined = F.transform(children, lambda x: F.concat_ws(":", *[x[part].cast("string") for part in parts]))
     return nodes.groupBy("file", node.alias("node")).agg(
         F.sha2(F.array_join(joined, " "), 256).alias("hash")
     )
 
 
-def fixity_tree(replica: DataFrame, depth: int) -> FixityTree:
-    """Hash ``replica`` into trees of ``depth`` levels above the leaves; see :func:`tree_depth`."""
-    records = record_hashes(replica).checkpoint()
-    levels = [_parents(records, F.floor(F.col("offset") / RANGE_BYTES), "offset").checkpoint()]
+def fixity_tree(records: DataFrame, depth: int) -> FixityTree:
+    """Hash counted records into trees of ``depth`` levels above the leaves; see :func:`tree_depth`."""
+    levels = [_parents(records, F.col("node"), "offset", "hash", "copies").checkpoint()]
     for _ in range(depth):
-        levels.append(_parents(levels[-1], F.floor(F.col("node") / FANOUT), "node").checkpoint())
+        levels.append(_parents(levels[-1], F.floor(F.col("node") / FANOUT), "node", "hash").checkpoint())
     return FixityTree(records, levels)
 
 
@@ -76,29 +85,49 @@ def tree_depth(*replicas: DataFrame) -> int:
     return depth
 
 
-def _differing(a: DataFrame, b: DataFrame, keys: list[str]) -> DataFrame:
-    mine, other = (t.select(*keys, F.col("hash").alias(n)) for t, n in ((a, "hash_a"), (b, "hash_b")))
-    return mine.join(other, keys, "full").where(~F.col("hash_a").eqNullSafe(F.col("hash_b")))
+def _differing(a: DataFrame, b: DataFrame) -> DataFrame:
+    mine, other = (t.select("file", "node", F.col("hash").alias(n)) for t, n in ((a, "hash_a"), (b, "hash_b")))
+    return mine.join(other, ["file", "node"], "full").where(
+        ~F.col("hash_a").eqNullSafe(F.col("hash_b"))
+    ).select("file", "node")
 
 
-def find_damage(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Records that differ between two replicas: ``file``, ``offset``, both hashes and
-    ``difference``: ``changed``, ``missing`` (only in ``a``) or ``extra`` (only in ``b``)."""
-    depth = tree_depth(a, b)
-    left, right = fixity_tree(a, depth), fixity_tree(b, depth)
-    suspects = _differing(left.levels[-1], right.levels[-1], ["file", "node"])
+def compare_hashes(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Like :func:`find_damage`, for replicas whose :func:`record_hashes` are known."""
+    records = [_counted(hashes).checkpoint() for hashes in (a, b)]
+    depth = tree_depth(*records)
+    left, right = (fixity_tree(counted, depth) for counted in records)
+    suspects = _differing(left.levels[-1], right.levels[-1])
     for lower_a, lower_b in zip(left.levels[-2::-1], right.levels[-2::-1]):
         above = suspects.select("file", F.col("node").alias("parent"))
         within = lambda t: t.withColumn("parent", F.floor(F.col("node") / FANOUT)).join(
             above, ["file", "parent"], "left_semi"
         )
-        suspects = _differing(within(lower_a), within(lower_b), ["file", "node"]).checkpoint()
-    ranges = suspects.select("file", "node")
-    inside = lambda t: t.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(
-        ranges, ["file", "node"], "left_semi"
+        suspects = _differing(within(lower_a), within(lower_b)).checkpoint()
+    # What one replica has more often than the other, side by side.
+    surplus = [
+        tree.records.join(suspects, ["file", "node"], "left_semi").select(
+            "file", "offset", "hash", (sign * F.col("copies")).alias("more")
+        ) for tree, sign in ((left, 1), (right, -1))
+    ]
+    single = surplus[0].unionByName(surplus[1]).groupBy("file", "offset", "hash").agg(
+        F.sum("more").alias("more")
+    ).where(F.col("more") != 0).select(
+        "file", "offset", "hash", (F.col("more") > 0).alias("in_a"),
+        F.explode(F.sequence(F.lit(1).cast("bigint"), F.abs("more"))),
     )
-    return _differing(inside(left.records), inside(right.records), ["file", "offset"]).withColumn(
-        "difference",
+    nth = F.row_number().over(Window.partitionBy("file", "offset", "in_a").orderBy("hash"))
+    return single.withColumn("nth", nth).groupBy("file", "offset", "nth").agg(
+        F.max(F.when(F.col("in_a"), F.col("hash"))).alias("hash_a"),
+        F.max(F.when(~F.col("in_a"), F.col("hash"))).alias("hash_b"),
+    ).select(
+        "file.file", "offset", "hash_a", "hash_b",
         F.when(F.col("hash_b").isNull(), "missing").when(F.col("hash_a").isNull(), "extra")
-        .otherwise("changed"),
+        .otherwise("changed").alias("difference"),
     )
+
+
+def find_damage(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Records that differ between two replicas: ``file``, ``offset``, both hashes and
+    ``difference``: ``changed``, ``missing`` (only in ``a``) or ``extra`` (only in ``b``)."""
+    return compare_hashes(record_hashes(a), record_hashes(b))
