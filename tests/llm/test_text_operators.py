@@ -276,6 +276,8 @@ def test_copies_of_a_page_keep_their_text():
     ("<form><article>a</article><div class='comments'><article>b</article></div></form>", "a"),
     ("<form><nav><article>a</article></nav><div><p class='ad'>b<article>c</article></div></form><p>d</p>", "c"),
     ("<div class='with comments'><article>a</article></div>", "a"),
+    ("<article><p class='social-history'>a</p><div class='post search-result'>b</div></article>", "a b"),
+    ("<article>a<div class='comment-list'>b</div><ul id='related_posts'><li>c</ul></article>", "a"),
     ("<nav><article>a</article></nav><div role='search'><article>b</article></div><p>c</p>", "c"),
 ])
 def test_main_text_inside_wrappers(page, text):
