@@ -27,16 +27,27 @@ def symmetrize(edges: DataFrame, simple: bool = False, keys: Sequence[str] = ())
     drops self-loops and repeats, giving each neighbor relation once per
     direction.  One scan produces both directions through ``inline``.
     """
-    both = F.inline(
+    if simple:
+        return neighbor_pairs(edges.where(F.col("src") != F.col("dst")), keys)
+    return edges.select(*_k(keys), _both_ways("src", "dst"))
+
+
+def _both_ways(a: str, b: str) -> Column:
+    return F.inline(
         F.array(
-            F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
-            F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")),
+            F.struct(F.col(a).alias("src"), F.col(b).alias("dst")),
+            F.struct(F.col(b).alias("src"), F.col(a).alias("dst")),
         )
     )
-    arcs = edges.select(*_k(keys), both)
-    if simple:
-        arcs = arcs.where(F.col("src") != F.col("dst")).distinct()
-    return arcs
+
+
+def neighbor_pairs(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Every joined pair once per direction; a self-loop gives two rows from a vertex to itself.
+
+    Repeats are dropped before the directions are made, so only half as many rows are shuffled.
+    """
+    pairs = edges.select(*_k(keys), F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
+    return pairs.distinct().select(*_k(keys), _both_ways("low", "high"))
 
 
 def simple_arcs(edges: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -271,3 +271,15 @@ def test_rounds_read_the_arcs_where_they_lie(spark):
     scan = next(n for n, line in enumerate(plan) if "InMemoryTableScan" in line and "dst" in line)
     join = max(n for n in range(scan) if "SortMergeJoin" in plan[n])
     assert not any("Exchange" in line or "Sort " in line for line in plan[join + 1:scan])
+
+
+def test_a_hub_tells_only_neighbors_whom_its_fall_concerns(spark):
+    # The hub falls from 24 to 4, as it shares a clique of five; its 20 leaves have one link each.
+    pairs = [(i, j) for i in range(5) for j in range(i)] + [(0, leaf) for leaf in range(100, 120)]
+    graph_ = cores.prepare_graph(spark.createDataFrame(pairs, "src long, dst long"))
+    try:
+        base = cores.refine_bounds(graph_, cores.initial_bounds(graph_), 1).checkpoint()
+        assert base.where("last_change = 1").select("id", "coreness").collect() == [(0, 4)]
+        assert cores.refine_bounds(graph_, base, 2, merge=False).count() == 0
+    finally:
+        graph_.release()
