@@ -1,10 +1,10 @@
 """Structured Streaming jobs over arriving edges and edge-list lines.
 
 * :func:`start_neighbor_counts` keeps each vertex's number of distinct
-  neighbors current.  A streaming ``dropDuplicates`` on ``(id, neighbor)``
-  holds every neighbor relation seen so far in the state store, so repeats,
-  both directions and redeliveries count once; the running count per vertex
-  is a streaming aggregation in update mode.  No watermark is used because
+  neighbors current.  A streaming ``dropDuplicates`` on ``(low, high)``, the
+  lower and the higher id of a link, holds every link seen so far once in the
+  state store, so repeats, both directions and redeliveries count once; the
+  running count per vertex is a streaming aggregation in update mode.  No watermark is used because
   rows count however late they arrive.
 * :func:`start_core_numbers` appends each micro-batch's edges to a durable
   edge folder and decomposes the accumulated graph, starting from what the
@@ -54,14 +54,14 @@ EDGES_SCHEMA = "src long, dst long"
 CORES_SCHEMA = "id long, coreness long, degree long"
 
 
-def _neighbor_pairs(edges: DataFrame) -> DataFrame:
+def _both_ends(links: DataFrame) -> DataFrame:
     """``(id, neighbor)`` both ways; a self-loop gives ``(id, null)`` so the id still counts."""
-    other = F.col("src") != F.col("dst")
-    return edges.select(
+    other = F.col("low") != F.col("high")
+    return links.select(
         F.inline(
             F.array(
-                F.struct(F.col("src").alias("id"), F.when(other, F.col("dst")).alias("neighbor")),
-                F.struct(F.col("dst").alias("id"), F.when(other, F.col("src")).alias("neighbor")),
+                F.struct(F.col("low").alias("id"), F.when(other, F.col("high")).alias("neighbor")),
+                F.struct(F.col("high").alias("id"), F.when(other, F.col("low")).alias("neighbor")),
             )
         )
     )
@@ -77,9 +77,12 @@ def start_neighbor_counts(
     the current counts.  Old output with a fresh checkpoint raises.
     """
     batch_table.check_progress(follows.sparkSession, out_root, checkpoint)
+    swap = F.col("src") > F.col("dst")
     counts = (
-        _neighbor_pairs(follows.select("src", "dst"))
-        .dropDuplicates(["id", "neighbor"])
+        follows.select(F.when(swap, F.col("dst")).otherwise(F.col("src")).alias("low"),
+                       F.when(swap, F.col("src")).otherwise(F.col("dst")).alias("high"))
+        .dropDuplicates(["low", "high"])
+        .transform(_both_ends)
         .groupBy("id")
         .agg(F.count("neighbor").alias("degree"))
     )

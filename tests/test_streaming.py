@@ -114,3 +114,14 @@ def test_line_ingest_lands_each_line_once(spark, scratch):
                      ("g", "g/e2", 2, "3 4 5", 3, 4)]
     bad = spark.read.parquet(bad_path).collect()
     assert [(r.file_name, r.line_no, r.reason) for r in bad] == [("g/e1", 3, "one_token")]
+
+
+def test_state_holds_every_link_once(spark, scratch):
+    """A link told from both sides and repeated takes one row of state."""
+    _drop(f"{scratch}/feed", "a.parquet", _follows(FIRST + SECOND), time.time() - 100)
+    query = graph_streams.start_neighbor_counts(
+        _source(spark, f"{scratch}/feed", graph_streams.FOLLOWS_SCHEMA), f"{scratch}/out", f"{scratch}/ckpt"
+    )
+    query.awaitTermination()
+    held = {state["operatorName"]: state["numRowsTotal"] for state in query.lastProgress["stateOperators"]}
+    assert held["dedupe"] == len({frozenset(link) for link in FIRST + SECOND})
