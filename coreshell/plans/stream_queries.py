@@ -1,8 +1,9 @@
 """Streaming jobs over a folder of Parquet tables, run until the tables are read.
 
 Spark streams each table as it lies there: a table may be one file or a folder of
-files, and every file is one micro-batch, oldest first.  The results are those of
-the batch queries over the same rows.
+files.  They are read oldest first, in micro-batches of up to :data:`BATCH_BYTES`, as each
+batch has a cost of its own however few rows it brings.  The results are those of the
+batch queries over the same rows.
 """
 
 from __future__ import annotations
@@ -15,12 +16,15 @@ from coreshell.plans.core_queries import CORE_NUMBERS_FOLLOWS_SQL
 from coreshell.plans.graph_queries import CLASSIFIED_LINES_CTE, NEIGHBOR_COUNTS_FOLLOWS_SQL
 from coreshell.streaming import graph_streams
 
+# Files that wait are read together up to this size; a larger file is a batch of its own.
+BATCH_BYTES = 1 << 30
+
 
 def _stream(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
     # A file stream reads folders; the wildcard also lets it read a table that is one file.
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxBytesPerTrigger", BATCH_BYTES)
         .parquet(f"{data_dir.rstrip('/')}/{name}.parquet*")
     )
 

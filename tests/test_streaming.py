@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import time
+from unittest import mock
 
 import pandas as pd
 import pytest
 
 from coreshell.operators.cores import core_numbers
 from coreshell.operators.graph import neighbor_counts
+from coreshell.plans import stream_queries
 from coreshell.streaming import graph_streams
 
 
@@ -116,6 +118,24 @@ def test_line_ingest_lands_each_line_once(spark, scratch):
     assert [(r.file_name, r.line_no, r.reason) for r in bad] == [("g/e1", 3, "one_token")]
 
 
+def test_waiting_files_share_micro_batches(spark, scratch):
+    """Six small files wait: they are one batch, not six, and larger ones are split up."""
+    for at in range(6):
+        _drop(f"{scratch}/follows.parquet", f"{at}.parquet", _follows([(at, at + 1), (at + 1, at)]), time.time() - 100 + at)
+
+    def batches() -> list[int]:
+        seen = []
+        source = stream_queries._stream(spark, scratch, "follows", graph_streams.FOLLOWS_SCHEMA)
+        source.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).trigger(
+            availableNow=True
+        ).start().awaitTermination()
+        return seen
+
+    assert batches() == [12]
+    with mock.patch.object(stream_queries, "BATCH_BYTES", 1):
+        assert batches() == [2] * 6
+
+
 def test_state_holds_every_link_once(spark, scratch):
     """A link told from both sides and repeated takes one row of state."""
     _drop(f"{scratch}/feed", "a.parquet", _follows(FIRST + SECOND), time.time() - 100)
